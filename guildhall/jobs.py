@@ -1,16 +1,29 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the tables.
 
 These are the entry points a scheduler calls.  Each builds the plan for one
-job over ``root/<table>.parquet`` and returns the result DataFrame; jobs
-that change tables also write their new table versions under the session's
-checkpoint folder before returning.
+job over ``root/<table>.parquet`` and returns the result DataFrame.  Jobs
+that change tables publish one version under the session's checkpoint
+folder (``<checkpoint>/guildhall/<job>/<run>/v000001``): the outcome rows
+are written first, the new tables are derived from the written outcomes
+(so nothing is computed twice), and the completion marker is written last.
+The returned DataFrame reads the written outcomes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
 
-from guildhall.plans import reports
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from guildhall.operators import constraints as C
+from guildhall.plans import analytics, audits, graph, ingest, layout, reports
+from guildhall.plans import sql_surface as surface
+from guildhall.plans import command_stream
+from guildhall.plans import commands as M
+from guildhall.plans import ledger as LG
+from guildhall.session import work_dir
+from guildhall.sources.snapshots import VersionedStore
 from guildhall.sources.tables import Tables
 
 
@@ -18,6 +31,26 @@ def _db(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def land(spark: SparkSession, job: str, outcomes: DataFrame,
+         derive: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
+         columns: list[str] | None = None) -> DataFrame:
+    """Write outcomes, then the tables derived from them, then the completion marker."""
+    store = VersionedStore(spark, work_dir(spark, job))
+    base = store.version_path(1)
+    outcomes.write.mode("overwrite").parquet(f"{base}/outcomes")
+    written = spark.read.parquet(f"{base}/outcomes")
+    store.publish(1, derive(written) if derive else {})
+    result = store.read("outcomes", 1)
+    return result.select(*columns) if columns else result
+
+
+def _split(accepted_cols: list[str]) -> Callable[[DataFrame], dict[str, DataFrame]]:
+    def derive(out: DataFrame) -> dict[str, DataFrame]:
+        return {"accepted": out.filter(F.col("outcome") == "ok").select(*accepted_cols),
+                "quarantine": out.filter(F.col("outcome") != "ok")}
+    return derive
+
+
 # -- reports ------------------------------------------------------------------
 
 def server_members(spark: SparkSession, root: str) -> DataFrame:
@@ -74,3 +107,228 @@ def server_level_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_names(spark: SparkSession, root: str) -> DataFrame:
     return reports.resolve_names(_db(spark, root))
+
+
+# -- analytics ------------------------------------------------------------------
+
+def server_overview(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.server_overview(_db(spark, root))
+
+
+def daily_server_activity(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.daily_server_activity(_db(spark, root))
+
+
+def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.user_activity_summary(_db(spark, root))
+
+
+def dm_threads(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.dm_threads(_db(spark, root))
+
+
+def approx_daily_posters(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_daily_posters(_db(spark, root))
+
+
+def approx_message_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_message_length_quantiles(_db(spark, root))
+
+
+def gift_spend_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.gift_spend_by_type(_db(spark, root))
+
+
+def transfer_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.transfer_pairs(_db(spark, root))
+
+
+def server_latest_posts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.server_latest_posts(_db(spark, root))
+
+
+def mutual_friends(spark: SparkSession, root: str) -> DataFrame:
+    return graph.mutual_friends(_db(spark, root))
+
+
+def friend_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.friend_components(_db(spark, root))
+
+
+# -- audits and data quality ------------------------------------------------------
+
+def audit_posts(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_posts(_db(spark, root))
+
+
+def audit_unverified_members(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_unverified_members(_db(spark, root))
+
+
+def audit_repeat_deletes(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_repeat_deletes(_db(spark, root))
+
+
+def audit_cross_server_deletes(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_cross_server_deletes(_db(spark, root))
+
+
+def audit_nonmember_deletes(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_nonmember_deletes(_db(spark, root))
+
+
+def audit_duplicate_balances(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_duplicate_balances(_db(spark, root))
+
+
+def audit_one_sided_friendships(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_one_sided_friendships(_db(spark, root))
+
+
+def audit_destroyed_points(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_destroyed_points(_db(spark, root))
+
+
+def reconcile_points(spark: SparkSession, root: str) -> DataFrame:
+    return audits.reconcile_points(_db(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return C.check_not_null(_db(spark, root))
+
+
+def check_lengths(spark: SparkSession, root: str) -> DataFrame:
+    return C.check_lengths(_db(spark, root))
+
+
+def check_enums(spark: SparkSession, root: str) -> DataFrame:
+    return C.check_enums(_db(spark, root))
+
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    return C.check_unique_keys(_db(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return C.check_foreign_keys(_db(spark, root))
+
+
+def check_predicates(spark: SparkSession, root: str) -> DataFrame:
+    return C.check_predicates(_db(spark, root))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run all checks once, write each check's violations and the quarantine, then count."""
+    checks = C.run_checks(_db(spark, root))
+    store = VersionedStore(spark, work_dir(spark, "quality_report"))
+    store.publish(1, {**checks, "quarantine": C.quarantine_rows(checks)})
+    written = {name: store.read(name, 1) for name in checks}
+    return C.violation_counts(written)
+
+
+# -- validated loads ----------------------------------------------------------------
+
+def ingest_users(spark: SparkSession, root: str) -> DataFrame:
+    cols = [c for c in _db(spark, root).users.columns]
+    return land(spark, "ingest_users", ingest.ingest_users(_db(spark, root)), _split(cols),
+                ingest.USER_COLUMNS)
+
+
+def ingest_servers(spark: SparkSession, root: str) -> DataFrame:
+    cols = [c for c in _db(spark, root).servers.columns]
+    return land(spark, "ingest_servers", ingest.ingest_servers(_db(spark, root)), _split(cols),
+                ingest.SERVER_COLUMNS)
+
+
+def post_messages(spark: SparkSession, root: str) -> DataFrame:
+    cols = [c for c in ingest.POST_COLUMNS if c != "outcome"]
+    return land(spark, "post_messages", ingest.post_messages(_db(spark, root)), _split(cols))
+
+
+def send_direct_messages(spark: SparkSession, root: str) -> DataFrame:
+    cols = ["dm_id", "author_id", "receiver_id", "message", "attachment"]
+    return land(spark, "send_direct_messages", ingest.send_direct_messages(_db(spark, root)),
+                _split(cols))
+
+
+# -- commands ---------------------------------------------------------------------------
+
+def admit_members(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return land(spark, "admit_members", M.classify_joins(db),
+                lambda out: M.admit_members(db, out).tables)
+
+
+def admitted_roster(spark: SparkSession, root: str) -> DataFrame:
+    return M.admitted_roster(_db(spark, root))
+
+
+def add_friendships(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return land(spark, "add_friendships", M.classify_friendships(db),
+                lambda out: M.add_friendships(db, out).tables)
+
+
+def open_balances(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return land(spark, "open_balances", M.classify_openings(db),
+                lambda out: M.open_balances(db, out).tables)
+
+
+def authorize_deletes(spark: SparkSession, root: str) -> DataFrame:
+    return M.authorize_deletes(_db(spark, root))
+
+
+def delete_messages(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return land(spark, "delete_messages", M.classify_deletes(db),
+                lambda out: M.delete_messages(db, out).tables)
+
+
+def _ledger(spark: SparkSession, root: str, job: str, kinds: tuple[str, ...],
+            shape: Callable[[LG.Replay], DataFrame]) -> DataFrame:
+    db = _db(spark, root)
+    replay = LG.run_replay(db, kinds)
+    store = VersionedStore(spark, work_dir(spark, job))
+    store.publish(1, {"outcomes": shape(replay), **LG.new_tables(db, replay)},
+                  note=f"rounds={replay.rounds}")
+    return store.read("outcomes", 1)
+
+
+def replay_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return _ledger(spark, root, "replay_ledger", LG.LEDGER_KINDS, LG.ledger_outcomes)
+
+
+def transfer_points(spark: SparkSession, root: str) -> DataFrame:
+    return _ledger(spark, root, "transfer_points", ("transfer",), LG.transfer_outcomes)
+
+
+def send_gifts(spark: SparkSession, root: str) -> DataFrame:
+    return _ledger(spark, root, "send_gifts", ("gift",), LG.gift_outcomes)
+
+
+def ledger_closing_balances(spark: SparkSession, root: str) -> DataFrame:
+    return LG.closing_balances(LG.run_replay(_db(spark, root)))
+
+
+def ledger_conservation(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return LG.conservation(db, LG.run_replay(db))
+
+
+def apply_requests(spark: SparkSession, root: str) -> DataFrame:
+    result = command_stream.apply_requests(_db(spark, root))
+    store = VersionedStore(spark, work_dir(spark, "apply_requests"))
+    store.publish(1, {"outcomes": result.outcomes, "quarantine": result.quarantine,
+                      **result.tables}, note=f"ledger_rounds={result.ledger_rounds}")
+    return store.read("outcomes", 1)
+
+
+# -- layout and SQL ---------------------------------------------------------------------
+
+def cluster_tables(spark: SparkSession, root: str) -> DataFrame:
+    return layout.cluster_tables(_db(spark, root), work_dir(spark, "cluster_tables"))
+
+
+def sql_surface(spark: SparkSession, root: str) -> DataFrame:
+    return surface.surface_summary(_db(spark, root))

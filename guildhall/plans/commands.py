@@ -84,9 +84,13 @@ def classify_joins(db: Tables) -> DataFrame:
     return req.select("seq", "user_id", "server_id", "role_id", outcome.alias("outcome"))
 
 
-def admit_members(db: Tables) -> CommandResult:
-    """Apply join requests in seq order and merge the accepted pairs into memberships."""
-    outcomes = classify_joins(db)
+def admit_members(db: Tables, outcomes: DataFrame | None = None) -> CommandResult:
+    """Apply join requests in seq order and merge the accepted pairs into memberships.
+
+    ``outcomes`` may be passed in already computed (for example read back
+    from where a job wrote them) so that the new table is derived from them.
+    """
+    outcomes = classify_joins(db) if outcomes is None else outcomes
     added = outcomes.filter(F.col("outcome") == "ok").select("user_id", "server_id", "role_id")
     memberships = db.memberships.select("user_id", "server_id", "role_id").unionByName(added)
     return CommandResult(outcomes, {"memberships": memberships})
@@ -166,15 +170,15 @@ def classify_friendships(db: Tables) -> DataFrame:
     return req.select("seq", "user_1_id", "user_2_id", outcome.alias("outcome"))
 
 
-def add_friendships(db: Tables) -> CommandResult:
+def add_friendships(db: Tables, outcomes: DataFrame | None = None) -> CommandResult:
     """Apply friend requests; each accepted one adds both directed edges.
 
     New edges get ids above the stored ones, increasing with seq (two per request).
     """
-    outcomes = classify_friendships(db)
+    outcomes = classify_friendships(db) if outcomes is None else outcomes
     ok = outcomes.filter(F.col("outcome") == "ok")
     max_id = max_value(db.friendships, "edge_id")
-    first_seq = min_value(requests_of(db, "befriend"), "seq")
+    first_seq = min_value(outcomes, "seq")
     forward = ok.select(id_after("seq", max_id, first_seq, 2, 0).alias("edge_id"),
                         "user_1_id", "user_2_id")
     backward = ok.select(id_after("seq", max_id, first_seq, 2, 1).alias("edge_id"),
@@ -237,11 +241,11 @@ def classify_openings(db: Tables) -> DataFrame:
                                "outcome")
 
 
-def open_balances(db: Tables) -> CommandResult:
+def open_balances(db: Tables, outcomes: DataFrame | None = None) -> CommandResult:
     """Apply balance openings: each accepted request appends a new balance row."""
-    outcomes = classify_openings(db)
+    outcomes = classify_openings(db) if outcomes is None else outcomes
     max_id = max_value(db.balances, "balance_id")
-    first_seq = min_value(requests_of(db, "open"), "seq")
+    first_seq = min_value(outcomes, "seq")
     added = (outcomes.filter(F.col("outcome") == "ok")
              .select(id_after("seq", max_id, first_seq).alias("balance_id"), "user_id",
                      F.col("amount").alias("balance")))
@@ -341,31 +345,46 @@ def classify_deletes(db: Tables, joined: DataFrame | None = None) -> DataFrame:
                       outcome.alias("outcome"))
 
 
+def audit_rows(db: Tables, outcomes: DataFrame) -> DataFrame:
+    """Audit rows for the accepted delete calls, ids above the stored ones by seq."""
+    ok = outcomes.filter(F.col("outcome") == "ok")
+    max_id = max_value(db.audit_logs, "audit_id")
+    first_seq = min_value(outcomes, "seq")
+    return ok.select(id_after("seq", max_id, first_seq).alias("audit_id"), "message_id",
+                     F.col("author_id").alias("deleted_of_id"),
+                     F.col("deleter_id").alias("deleted_by_id"), "server_id")
+
+
+def flagged_posts(outcomes: DataFrame) -> DataFrame:
+    """Distinct message ids that accepted delete calls flag."""
+    return (outcomes.filter((F.col("outcome") == "ok") & F.col("message_id").isNotNull())
+            .select("message_id").distinct())
+
+
+def flag_posts(posts: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Posts with every copy of a flagged message marked deleted; text is kept."""
+    marks = flagged.select("message_id", F.lit(True).alias("_flag")).distinct()
+    return (posts.join(marks, "message_id", "left")
+            .withColumn("is_deleted", F.when(F.col("_flag"), F.lit(True))
+                        .otherwise(F.col("is_deleted")))
+            .select(*posts.columns))
+
+
 def apply_deletes(db: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
     """New posts and audit-log versions from classified delete requests.
 
     Every copy of a deleted post is flagged (the text is kept); each
     accepted call appends one audit row, so deleting twice logs twice.
     """
-    ok = outcomes.filter(F.col("outcome") == "ok")
-    flagged = ok.filter(F.col("message_id").isNotNull()).select(
-        "message_id", F.lit(True).alias("_flag")).distinct()
-    posts = (db.posts.join(flagged, "message_id", "left")
-             .withColumn("is_deleted", F.when(F.col("_flag"), F.lit(True))
-                         .otherwise(F.col("is_deleted")))
-             .select(*db.posts.columns))
-    max_id = max_value(db.audit_logs, "audit_id")
-    first_seq = min_value(outcomes, "seq")
-    audit = ok.select(id_after("seq", max_id, first_seq).alias("audit_id"), "message_id",
-                      F.col("author_id").alias("deleted_of_id"),
-                      F.col("deleter_id").alias("deleted_by_id"), "server_id")
+    posts = flag_posts(db.posts, flagged_posts(outcomes))
+    audit = audit_rows(db, outcomes)
     logs = db.audit_logs.select(*audit.columns).unionByName(audit)
     return {"posts": posts, "audit_logs": logs}
 
 
-def delete_messages(db: Tables) -> CommandResult:
+def delete_messages(db: Tables, outcomes: DataFrame | None = None) -> CommandResult:
     """Apply delete requests: authorise, flag posts, append audit rows."""
-    outcomes = classify_deletes(db)
+    outcomes = classify_deletes(db) if outcomes is None else outcomes
     return CommandResult(outcomes, apply_deletes(db, outcomes))
 
 
