@@ -150,30 +150,35 @@ WHERE t.receiver_id IS NULL
 def reconcile_points(db: Tables) -> DataFrame:
     """Per balance holder: stored total against the flows in the transfer and gift logs.
 
-    implied_opening = balance_total - received + sent + gift_spend.  Every
-    flow is aggregated per user on its own (map-side combined) and then
-    joined to the holders, so a hot sender costs one partial sum per task.
+    implied_opening = balance_total - received + sent + gift_spend.  Balance
+    rows and every logged flow become tagged rows of one union, summed per
+    user in a single grouped aggregate (map-side combined): no joins, and a
+    hot sender costs one partial sum per task.
     """
     zero = F.lit(0).cast(D20)
-    holders = (db.balances.filter(F.col("user_id").isNotNull())
-               .groupBy("user_id").agg(F.sum("balance").cast(D20).alias("balance_total")))
+
+    def part(df: DataFrame, user_col: str, **values) -> DataFrame:
+        cols = {"holder": F.lit(0), "balance": zero, "received": zero, "sent": zero,
+                "gift": zero}
+        cols.update(values)
+        return df.filter(F.col(user_col).isNotNull()).select(
+            F.col(user_col).alias("user_id"),
+            *[c.cast("int" if k == "holder" else D20).alias(k) for k, c in cols.items()])
+
     t = db.transfers
-    received = (t.filter(F.col("receiver_id").isNotNull())
-                .groupBy(F.col("receiver_id").alias("user_id"))
-                .agg(F.sum("amount_sent").cast(D20).alias("received")))
-    sent = (t.filter(F.col("sender_id").isNotNull())
-            .groupBy(F.col("sender_id").alias("user_id"))
-            .agg(F.sum("amount_sent").cast(D20).alias("sent")))
-    gifts = (db.gift_sends.filter(F.col("sender_id").isNotNull())
-             .select(F.col("sender_id").alias("user_id"), gift_price_expr().alias("price"))
-             .filter(F.col("price").isNotNull())
-             .groupBy("user_id").agg(F.sum("price").cast(D20).alias("gift_spend")))
-    out = (holders.join(received, "user_id", "left").join(sent, "user_id", "left")
-           .join(gifts, "user_id", "left")
-           .select("user_id", "balance_total",
-                   F.coalesce("received", zero).alias("received"),
-                   F.coalesce("sent", zero).alias("sent"),
-                   F.coalesce("gift_spend", zero).alias("gift_spend")))
+    gifts = db.gift_sends.withColumn("_price", gift_price_expr()).filter(
+        F.col("_price").isNotNull())
+    flows = (part(db.balances, "user_id", holder=F.lit(1), balance=F.col("balance"))
+             .unionByName(part(t, "receiver_id", received=F.col("amount_sent")))
+             .unionByName(part(t, "sender_id", sent=F.col("amount_sent")))
+             .unionByName(part(gifts, "sender_id", gift=F.col("_price"))))
+    out = (flows.groupBy("user_id").agg(
+        F.max("holder").alias("holder"),
+        F.sum("balance").cast(D20).alias("balance_total"),
+        F.sum("received").cast(D20).alias("received"),
+        F.sum("sent").cast(D20).alias("sent"),
+        F.sum("gift").cast(D20).alias("gift_spend"))
+        .filter(F.col("holder") == 1).drop("holder"))
     implied = (F.col("balance_total") - F.col("received") + F.col("sent")
                + F.col("gift_spend")).cast(D20)
     return out.withColumn("implied_opening", implied)
