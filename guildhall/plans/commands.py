@@ -49,8 +49,10 @@ def admission_gate(requests: DataFrame, db: Tables) -> DataFrame:
 
     Unknown users or servers, null verified and null levels never gate.
     """
-    users = db.users.select("user_id", F.col("verified").alias("_verified"))
-    servers = db.servers.select("server_id", F.col("security_level").alias("_level"))
+    users = db.users.select("user_id", F.col("verified").alias("_verified"),
+                            F.lit(True).alias("_user_ok"))
+    servers = db.servers.select("server_id", F.col("security_level").alias("_level"),
+                                F.lit(True).alias("_server_ok"))
     joined = requests.join(users, "user_id", "left").join(servers, "server_id", "left")
     gated = F.coalesce((F.col("_verified") == F.lit(False))
                        & (F.col("_level") == F.lit("Level 2")), F.lit(False))
@@ -63,10 +65,8 @@ def classify_joins(db: Tables) -> DataFrame:
         "seq", "user_id", "server_id",
         F.coalesce(F.col("role_id"), F.lit(DEFAULT_ROLE_ID).cast("long")).alias("role_id"))
     req = admission_gate(req, db)
-    req = (req.join(_flag(db.users, "user_id", "user_id", "_user_ok"), "user_id", "left")
-           .join(_flag(db.servers, "server_id", "server_id", "_server_ok"), "server_id", "left")
-           .join(db.memberships.select("user_id", "server_id", F.lit(True).alias("_member"))
-                 .distinct(), ["user_id", "server_id"], "left"))
+    req = req.join(db.memberships.select("user_id", "server_id", F.lit(True).alias("_member"))
+                   .distinct(), ["user_id", "server_id"], "left")
     not_null = F.col("user_id").isNull() | F.col("server_id").isNull()
     bad_ref = (F.col("_user_ok").isNull() | F.col("_server_ok").isNull()
                | ~F.col("role_id").isin(ROLE_IDS))
@@ -293,7 +293,8 @@ def authorize(requests: DataFrame, db: Tables, joined: DataFrame | None = None)
                    F.col("_role"),
                    F.when(F.col("_join_seq") < F.col("seq"), F.col("_late_role"))))
                .drop("_late_role", "_join_seq"))
-    authors = db.distinct_posts().select("message_id", F.col("user_id").alias("author_id"))
+    authors = db.distinct_posts().select("message_id", F.col("user_id").alias("author_id"),
+                                         F.lit(True).alias("_post_ok"))
     req = req.join(authors, "message_id", "left")
     req = req.withColumn("deleter_role", role_name_expr("_role")).drop("_role")
     outcome = first_failure([
@@ -330,9 +331,7 @@ FROM r
 def classify_deletes(db: Tables, joined: DataFrame | None = None) -> DataFrame:
     """Authorisation, then reference checks: foreign_key or ok."""
     req = authorize(delete_requests(db), db, joined)
-    req = (req.join(_flag(db.distinct_posts(), "message_id", "message_id", "_post_ok"),
-                    "message_id", "left")
-           .join(_flag(db.servers, "server_id", "server_id", "_server_ok"), "server_id", "left")
+    req = (req.join(_flag(db.servers, "server_id", "server_id", "_server_ok"), "server_id", "left")
            .join(_flag(db.users, "user_id", "deleter_id", "_deleter_ok"), "deleter_id", "left")
            .join(_flag(db.users, "user_id", "author_id", "_author_ok"), "author_id", "left"))
     dangling = ((F.col("message_id").isNotNull() & F.col("_post_ok").isNull())
