@@ -31,14 +31,27 @@ def _db(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+class RejectedBatch(ValueError):
+    """A load run with ``on_error='fail'`` found a row that breaks a rule."""
+
+
 def land(spark: SparkSession, job: str, outcomes: DataFrame,
          derive: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
-         columns: list[str] | None = None) -> DataFrame:
-    """Write outcomes, then the tables derived from them, then the completion marker."""
+         columns: list[str] | None = None, on_error: str = "quarantine") -> DataFrame:
+    """Write outcomes, then the tables derived from them, then the completion marker.
+
+    ``on_error='quarantine'`` lands the accepted rows and sets the rest aside;
+    ``'fail'`` treats the input as one statement: any rejected row raises
+    ``RejectedBatch`` before the marker is written, so nothing is published.
+    """
     store = VersionedStore(spark, work_dir(spark, job))
     base = store.version_path(1)
     outcomes.write.mode("overwrite").parquet(f"{base}/outcomes")
     written = spark.read.parquet(f"{base}/outcomes")
+    if on_error == "fail":
+        bad = written.filter(F.col("outcome") != "ok").limit(1).collect()
+        if bad:
+            raise RejectedBatch(f"{job}: row rejected as {bad[0]['outcome']}")
     store.publish(1, derive(written) if derive else {})
     result = store.read("outcomes", 1)
     return result.select(*columns) if columns else result
@@ -228,27 +241,29 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 # -- validated loads ----------------------------------------------------------------
 
-def ingest_users(spark: SparkSession, root: str) -> DataFrame:
+def ingest_users(spark: SparkSession, root: str, on_error: str = "quarantine") -> DataFrame:
     cols = [c for c in _db(spark, root).users.columns]
     return land(spark, "ingest_users", ingest.ingest_users(_db(spark, root)), _split(cols),
-                ingest.USER_COLUMNS)
+                ingest.USER_COLUMNS, on_error)
 
 
-def ingest_servers(spark: SparkSession, root: str) -> DataFrame:
+def ingest_servers(spark: SparkSession, root: str, on_error: str = "quarantine") -> DataFrame:
     cols = [c for c in _db(spark, root).servers.columns]
     return land(spark, "ingest_servers", ingest.ingest_servers(_db(spark, root)), _split(cols),
-                ingest.SERVER_COLUMNS)
+                ingest.SERVER_COLUMNS, on_error)
 
 
-def post_messages(spark: SparkSession, root: str) -> DataFrame:
+def post_messages(spark: SparkSession, root: str, on_error: str = "quarantine") -> DataFrame:
     cols = [c for c in ingest.POST_COLUMNS if c != "outcome"]
-    return land(spark, "post_messages", ingest.post_messages(_db(spark, root)), _split(cols))
+    return land(spark, "post_messages", ingest.post_messages(_db(spark, root)), _split(cols),
+                on_error=on_error)
 
 
-def send_direct_messages(spark: SparkSession, root: str) -> DataFrame:
+def send_direct_messages(spark: SparkSession, root: str,
+                         on_error: str = "quarantine") -> DataFrame:
     cols = ["dm_id", "author_id", "receiver_id", "message", "attachment"]
     return land(spark, "send_direct_messages", ingest.send_direct_messages(_db(spark, root)),
-                _split(cols))
+                _split(cols), on_error=on_error)
 
 
 # -- commands ---------------------------------------------------------------------------
