@@ -22,12 +22,13 @@ from guildhall.plans import sql_surface as surface
 from guildhall.plans import command_stream
 from guildhall.plans import commands as M
 from guildhall.plans import ledger as LG
-from guildhall.session import work_dir
+from guildhall.session import checkpoint_root, work_dir
 from guildhall.sources.snapshots import VersionedStore
 from guildhall.sources.tables import Tables
 
 
 def _db(spark: SparkSession, root: str) -> Tables:
+    checkpoint_root(spark)
     return Tables(spark, root)
 
 
