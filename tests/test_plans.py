@@ -51,3 +51,8 @@ def test_scan_reads_only_needed_columns(small_db):
 def test_top_k_is_limited_before_the_shuffle(small_db):
     plan = _plan(A.server_latest_posts(small_db))
     assert "WindowGroupLimit" in plan
+
+
+def test_role_lookup_is_broadcast(small_db):
+    plan = _plan(R.user_servers(small_db))
+    assert "BroadcastHashJoin" in plan
