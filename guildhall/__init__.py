@@ -8,7 +8,14 @@ outcomes, and produces member, feed, moderation, balance and data-quality
 reports.  Every job is a DataFrame plan; nothing is pulled to the driver.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from guildhall.session import build_session, work_dir
 from guildhall.sources.tables import Tables, load_tables
 
 __all__ = ["Tables", "build_session", "load_tables", "work_dir"]
+
+# Functions of this package travel to the executors whole, so it need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

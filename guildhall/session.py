@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from guildhall.sources.snapshots import filesystem
+
 _SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -62,25 +64,24 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage that every executor can
-    reach.  When it is unset (a single-machine run such as a unit test) a
-    fresh private folder is made and registered, so ``DataFrame.checkpoint``
-    and written tables always have a home.
+    It must be storage that the driver and every executor reach.  A session on one
+    machine (``local`` master) that has none gets a new private folder; on a cluster
+    an unset folder is an error.
     """
     root = _configured_checkpoint_dir(spark)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="guildhall-")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
-    elif not spark.sparkContext.getCheckpointDir():
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/guildhall/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    path = f"{checkpoint_root(spark).rstrip('/')}/guildhall/{job}/{uuid.uuid4().hex}"
+    fs, folder = filesystem(spark, path)
+    fs.mkdirs(folder)
     return path
