@@ -79,7 +79,7 @@ def fertility_bands(measured: DataFrame, language: str, measures: str) -> DataFr
 
 def within_bands(measures: Column, bands: Column) -> Column:
     """False for documents that leave a band; texts without tokens are rejected."""
-    scale = F.sqrt(F.greatest(F.lit(1.0), FULL / measures["n_tokens"]))
+    scale = F.sqrt(F.greatest(F.lit(1.0), FULL / F.greatest(measures["n_tokens"], F.lit(1))))
     inside = measures["n_tokens"] > 0
     for name in LEAST:
         off = measures[name] - bands[name]["mid"]
