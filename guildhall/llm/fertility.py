@@ -1,13 +1,15 @@
 """Quality rules on how a public tokenizer cuts a text (its fertility).
 
-Ordinary prose of one language has steady characters per token, hardly any tokens
-that are single bytes, and a wide spread of tokens.  Symbol junk, shouting, repeated
+Ordinary prose of one language has steady characters per token and tokens per word,
+hardly any tokens that are single bytes, and a wide spread of tokens.  Symbol junk, shouting, repeated
 words and broken encodings leave those ranges.  A document is rejected outside its
 language's band, which comes from the quartiles over all of that language's documents.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,15 +20,29 @@ from guildhall.llm.columns import Memo, arrow_column, as_bytes
 from guildhall.llm.words import WordHasher, is_space, shingles, slices, text_bytes
 
 SYMBOLS = b"#*$%&|<>"
-#: Least half-width of each measure's band; quartiles may coincide, as for byte tokens.
-LEAST = {"chars_per_token": 0.1, "byte_share": 0.05, "token_entropy": 0.5}
-#: Half-width of a band in quartile distances, for a document of ``FULL`` tokens or more.
-#: Shorter ones vary more, so their bands are wider.
-WIDTH, FULL = 4.0, 400
+
+
+class Band(NamedTuple):
+    """How far a measure may leave its median: ``width`` quartile distances, ``least`` at any rate."""
+
+    width: float
+    least: float
+    low: bool
+    high: bool
+
+
+MEASURES = {
+    "chars_per_token": Band(4, 0.1, True, True),
+    "tokens_per_word": Band(8, 0.2, False, True),
+    "byte_share": Band(4, 0.05, False, True),
+    "token_entropy": Band(4, 0.5, True, False),
+}
+#: Tokens from which a band has its full sharpness; shorter texts vary more.
+FULL = 400
 
 
 def fertility(text: Column, vocabulary: str) -> Column:
-    """Struct of n_tokens, chars_per_token, byte_share and token_entropy (in bits).
+    """Struct of n_tokens and the measures; token_entropy is in bits.
 
     ``vocabulary`` is a sentencepiece model with byte fallback.  Texts without words
     have zeros.
@@ -45,22 +61,21 @@ def fertility(text: Column, vocabulary: str) -> Column:
             words = as_bytes(text).split()
             ids = np.frombuffer(b"".join(map(memo.__getitem__, words)), "<i4")
             if not len(ids):
-                return 0, 0.0, 0.0, 0.0
+                return 0, 0.0, 0.0, 0.0, 0.0
             counts = np.bincount(ids)
             share = counts[counts > 0] / len(ids)
             chars = sum(map(len, text.split()))
-            return (len(ids), chars / len(ids), float(is_byte[ids].mean()),
+            return (len(ids), chars / len(ids), len(ids) / len(words), float(is_byte[ids].mean()),
                     float(-(share * np.log2(share)).sum()))
 
         def run(texts: pa.Array) -> pa.Array:
-            columns = list(zip(*(measure(t.as_py()) for t in texts))) or [()] * 4
+            columns = list(zip(*(measure(t.as_py()) for t in texts))) or [()] * 5
             return pa.StructArray.from_arrays(
                 [pa.array(columns[0], pa.int64()), *(pa.array(c, pa.float64()) for c in columns[1:])],
-                ["n_tokens", *LEAST])
+                ["n_tokens", *MEASURES])
         return run
 
-    return arrow_column(make, "n_tokens long, chars_per_token double, byte_share double, "
-                              "token_entropy double")(text)
+    return arrow_column(make, ", ".join(["n_tokens long", *(f"{m} double" for m in MEASURES)]))(text)
 
 
 def fertility_bands(measured: DataFrame, language: str, measures: str) -> DataFrame:
@@ -69,9 +84,9 @@ def fertility_bands(measured: DataFrame, language: str, measures: str) -> DataFr
     ``measured`` has a column ``measures`` made by :func:`fertility`.
     """
     sums = []
-    for name, least in LEAST.items():
+    for name, band in MEASURES.items():
         at = F.percentile_approx(F.col(f"{measures}.{name}"), [0.25, 0.5, 0.75], 10_000)
-        wide = F.greatest(WIDTH * (at[2] - at[0]), F.lit(least))
+        wide = F.greatest(band.width * (at[2] - at[0]), F.lit(band.least))
         sums.append(F.struct(at[1].alias("mid"), wide.alias("half")).alias(name))
     return (measured.filter(F.col(f"{measures}.n_tokens") > 0)
             .groupBy(F.col(language).alias("band_language")).agg(F.struct(*sums).alias("bands")))
@@ -81,13 +96,13 @@ def within_bands(measures: Column, bands: Column) -> Column:
     """False for documents that leave a band; texts without tokens are rejected."""
     scale = F.sqrt(F.greatest(F.lit(1.0), FULL / F.greatest(measures["n_tokens"], F.lit(1))))
     inside = measures["n_tokens"] > 0
-    for name in LEAST:
+    for name, band in MEASURES.items():
         off = measures[name] - bands[name]["mid"]
-        if name == "token_entropy":  # only too little variety is a fault
-            off = -off
-        elif name == "chars_per_token":
-            off = F.abs(off)
-        inside = inside & (off <= bands[name]["half"] * scale)
+        most = bands[name]["half"] * scale
+        if band.low:
+            inside = inside & (off >= -most)
+        if band.high:
+            inside = inside & (off <= most)
     return F.coalesce(inside, F.lit(False))
 
 

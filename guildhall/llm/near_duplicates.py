@@ -10,8 +10,8 @@ smallest.  The steps, each a Spark job over tables of numbers:
 3. In each list, the class with the smallest share of shingles of its own is compared with
    all others.  It stands nearest to the middle of a group of copies, so nearly all links
    go through it, and a large group takes as many comparisons as it has members.
-4. Listed pairs that this leaves in different groups are compared too, where the
-   shingles that only one of them has leave room for the similarity asked for.
+4. Classes that are not similar to their center are compared with those that differ from it
+   in the same way, and with those that are as far from it.  No other link is possible.
 5. The union of two sketches estimates a pair's similarity; full sets then decide it.
 6. Connected classes form one group.
 """
@@ -22,7 +22,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from guildhall.llm.columns import arrow_column
@@ -32,6 +32,8 @@ from guildhall.llm.words import WordHasher, mix, shingles, slices
 RETAINED = 32
 #: Standard deviations by which sketches may understate a similarity.
 MARGIN = 5.6
+#: Similarity from which a class counts as near to its list's center.
+NEAR = 0.5
 
 
 def _sets(texts: pa.Array, hasher: WordHasher, n: int):
@@ -152,35 +154,56 @@ def with_own_shingles(sets: DataFrame) -> DataFrame:
 
 
 def central_pairs(lists: DataFrame) -> DataFrame:
-    """Each list's most central class with every other one."""
+    """(value, center, set_id): each list's most central class with every other one."""
     first = lists.groupBy("value").agg(F.min("place").alias("center"), F.count("*").alias("n")).filter("n > 1")
     return (lists.join(first, "value").filter(F.col("place") != F.col("center"))
-            .select(F.col("center.set_id").alias("a"), F.col("set_id").alias("b")).distinct())
+            .select("value", F.col("center.set_id").alias("center"), "set_id"))
 
 
-def open_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """Listed pairs of different groups that could still be similar.
+def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Similarity of pairs (center, set_id), and for near ones where their sets differ."""
+    left = sets.select(F.col("set_id").alias("center"), F.col("shingles").alias("_a"))
+    right = sets.select("set_id", F.col("shingles").alias("_b"))
+    a, b = F.col("_a"), F.col("_b")
+    both = F.size(F.array_intersect(a, b))
+    share = both / (F.size(a) + F.size(b) - both)
+    apart = F.concat(F.array_except(a, b), F.array_except(b, a))
+    return (pairs.join(left, "center").join(right, "set_id")
+            .select("center", "set_id", share.alias("share"), _similar(a, b, percent).alias("similar"),
+                    F.when(share >= NEAR, apart).alias("apart")))
+
 
-    If a and b are similar, the shingles that only one of them has are at most
-    ``(1 - s) / s`` of those they share.  So a class stays in a list only if it could be
-    similar to the class of another group with the fewest shingles of its own there.
+def pairs_around_centers(stars: DataFrame, percent: int) -> DataFrame:
+    """Pairs near one center that could be similar though one of them isn't similar to it.
+
+    Let x and y differ from their center in sx and sy shingles.  If x is not similar to the
+    center but to y, then x and y share more than ``(1 - r) / 2`` of y's differences, where
+    r is ``(1 - s) / (1 + s)`` for a least similarity s.  So they share one of the rarest
+    ``(1 + r) / 2`` of them, and edits that few others have are all that is looked up.
+    """
+    ratio = (100 - percent) / (100 + percent)
+    each = stars.filter(F.col("share") >= NEAR).select(
+        "center", "set_id", "similar", F.size("apart").alias("size"), F.explode("apart").alias("value"))
+    counts = each.groupBy("center", "value").count().filter("count > 1")
+    shared = each.join(counts, ["center", "value"])
+    order = Window.partitionBy("center", "set_id").orderBy("count", "value")
+    alone = F.col("size") - F.count("*").over(Window.partitionBy("center", "set_id"))
+    rare = (shared.withColumn("rank", F.row_number().over(order) + alone)
+            .filter(F.col("rank") <= F.col("size") * (1 + ratio) / 2 + 1)
+            .select("center", "value", F.col("set_id").alias("other")))
+    return (shared.filter(~F.col("similar")).join(rare, ["center", "value"]).filter("set_id <> other")
+            .select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct())
+
+
+def pairs_far_from_centers(members: DataFrame, stars: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Listed pairs of similar size that both differ a lot from their list's center.
+
+    Similarity distance is a metric, so what is similar to a far class is not near itself.
     """
-    slack = (100 - percent) / percent + 1e-9
-    per_group = lists.groupBy("value", "group").agg(F.min("own").alias("own"))
-    least = per_group.groupBy("value").agg(
-        F.count("*").alias("groups"), F.min(F.struct("own", "group")).alias("first")).filter("groups > 1")
-    second = (per_group.join(least, "value")
-              .filter(F.col("group") != F.col("first.group"))
-              .groupBy("value").agg(F.min("own").alias("second"), F.first("first").alias("first")))
-    other = F.when(F.col("group") == F.col("first.group"), F.col("second")).otherwise(F.col("first.own"))
-    room = slack * (F.col("size") - F.col("own"))
-    left = (lists.join(second, "value").filter(F.col("own") + other <= room)
-            .select("value", "set_id", "group", "own", "size"))
+    far = stars.filter(F.col("share") < NEAR + 1 - percent / 100).select("center", "set_id")
+    left = members.join(far, ["center", "set_id"]).join(sizes, "set_id").select("value", "set_id", "size")
     a, b = left.alias("a"), left.alias("b")
-    both = F.least(F.col("a.size") - F.col("a.own"), F.col("b.size") - F.col("b.own"))
     return (a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.set_id") < F.col("b.set_id"))
-                   & (F.col("a.group") != F.col("b.group"))
-                   & (F.col("a.own") + F.col("b.own") <= slack * both)
                    & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")))
             .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
 
@@ -238,15 +261,13 @@ def group_duplicates(docs: DataFrame, key: str, text: str, at: str, words: int =
     sets = stored(wanted.select(shingle_set(F.col(text), words).alias("_")).select("_.*")
                   .dropDuplicates(["set_id"]), "sets")
 
-    sized = with_own_shingles(sets).withColumn(
-        "place", F.struct((F.col("own") / F.col("size")).alias("share"), "set_id"))
-    lists = stored(lists.join(sized, "set_id"), "places")
-    near = stored(verified(central_pairs(lists), sets, percent), "near")
-    centers = sized.select(F.col("set_id").alias("a"), "place")
-    groups = (near.join(centers, "a").groupBy(F.col("b").alias("set_id"))
-              .agg(F.min("place")["set_id"].alias("group")))
-    grouped = lists.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-    links = near.union(verified(open_pairs(grouped, percent), sets, percent))
+    sized = stored(with_own_shingles(sets), "sizes")
+    place = F.struct((F.col("own") / F.col("size")).alias("share"), "set_id")
+    members = stored(central_pairs(lists.join(sized, "set_id").withColumn("place", place)), "members")
+    stars = stored(compared(members.select("center", "set_id").distinct(), sets, percent), "stars")
+    more = pairs_around_centers(stars, percent).union(pairs_far_from_centers(members, stars, sized, percent))
+    links = stars.filter("similar").select(F.col("center").alias("a"), F.col("set_id").alias("b")).union(
+        verified(more.distinct(), sets, percent))
 
     roots = components(links).join(first.select(F.col("set_id").alias("node"), "first_key"), "node")
     least = roots.groupBy("root").agg(F.min("first_key").alias("least_key"))
