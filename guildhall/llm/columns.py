@@ -27,7 +27,7 @@ def arrow_column(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: st
 class Memo(dict):
     """Remembers what ``make`` returns for short words, at most ``most`` of them."""
 
-    def __init__(self, make: Callable, most: int = 400_000):
+    def __init__(self, make: Callable, most: int = 150_000):
         super().__init__()
         self.make = make
         self.most = most

@@ -55,7 +55,7 @@ def fertility(text: Column, vocabulary: str) -> Column:
         def encode(word: bytes) -> bytes:
             return np.array(model.encode(word.decode("utf-8", "replace")), "<i4").tobytes()
 
-        memo = Memo(encode, most=600_000)
+        memo = Memo(encode)
 
         def measure(text: str | None) -> tuple:
             words = as_bytes(text).split()
