@@ -40,9 +40,10 @@ def over_limit(col: str | Column, limit: int) -> Column:
 
 
 def cut_to_limit(col: str | Column, limit: int) -> Column:
-    """Cut a value longer than ``limit`` to its first ``limit`` characters."""
+    """Cut a value whose excess over ``limit`` is only spaces; keep any other value whole."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(F.length(c) > F.lit(limit), F.substring(c, 1, limit)).otherwise(c)
+    cut = (F.length(c) > F.lit(limit)) & (F.length(F.rtrim(c)) <= F.lit(limit))
+    return F.when(cut, F.substring(c, 1, limit)).otherwise(c)
 
 
 def round_cents(col: str | Column, precision: int = 12) -> Column:
@@ -68,6 +69,12 @@ def round_to_second(col: str | Column) -> Column:
     return F.date_trunc("second", c + F.expr("INTERVAL 500 MILLISECONDS"))
 
 
+def utc_day(col: str | Column) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
 def is_true(col: str | Column) -> Column:
     """TRUE only for TRUE; NULL and FALSE give FALSE."""
     c = F.col(col) if isinstance(col, str) else col

@@ -293,7 +293,9 @@ def authorize(requests: DataFrame, db: Tables, joined: DataFrame | None = None)
                    F.col("_role"),
                    F.when(F.col("_join_seq") < F.col("seq"), F.col("_late_role"))))
                .drop("_late_role", "_join_seq"))
-    authors = db.distinct_posts().select("message_id", F.col("user_id").alias("author_id"),
+    named = requests.select("message_id").distinct()
+    authors = db.posts.join(named, "message_id", "left_semi").dropDuplicates(["message_id"]).select(
+        "message_id", F.col("user_id").alias("author_id"),
                                          F.lit(True).alias("_post_ok"))
     req = req.join(authors, "message_id", "left")
     req = req.withColumn("deleter_role", role_name_expr("_role")).drop("_role")

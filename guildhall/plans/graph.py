@@ -68,15 +68,15 @@ FROM p
 """
 
 
-def friend_components(db: Tables, max_rounds: int = 200) -> DataFrame:
+def friend_components(db: Tables) -> DataFrame:
     """Connected groups: each user with the smallest user_id of their component.
 
     Min-label propagation with pointer jumping: each round a vertex takes
     the smallest label among itself and its neighbours, then the label of
     its label.  Both steps are joins plus grouped ``min`` (map-side
     combined), so a hot vertex costs one partial aggregate per task.  Each
-    round's labels are checkpointed to cut the lineage; the loop ends when
-    no label changes.
+    round's labels are checkpointed to cut the lineage; labels only
+    ever fall, so the loop ends, and does so when none has changed.
     """
     checkpoint_root(db.spark)
     f = db.friendships
@@ -87,7 +87,7 @@ def friend_components(db: Tables, max_rounds: int = 200) -> DataFrame:
              .union(pairs.select(F.col("user_b").alias("v"), F.col("user_a").alias("u")))
              ).checkpoint()
     labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = (edges.join(labels.withColumnRenamed("v", "u"), "u")
                            .groupBy("v").agg(F.min("label").alias("n_label")))
         stepped = (labels.join(from_neighbours, "v", "left")
@@ -102,7 +102,6 @@ def friend_components(db: Tables, max_rounds: int = 200) -> DataFrame:
         if changed == 0:
             return labels.select(F.col("v").alias("user_id"),
                                  F.col("label").alias("component_id"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 FRIEND_COMPONENTS_SQL = """

@@ -97,8 +97,9 @@ WHERE m.role_id IN (1, 2, 3)
 
 def moderation_log(db: Tables, server_id: int | None = None) -> DataFrame:
     """Deleted posts with victim and deleter names, filed under the post's own server."""
-    posts = (db.distinct_posts().filter(F.col("server_id").isNotNull())
-             .select("message_id", F.col("server_id").alias("post_server_id"),
+    audited = db.audit_logs.select("message_id").distinct()
+    posts = (db.posts.filter(F.col("server_id").isNotNull()).join(audited, "message_id", "left_semi")
+             .dropDuplicates(["message_id"]).select("message_id", F.col("server_id").alias("post_server_id"),
                      F.col("message").alias("message_deleted")))
     if server_id is not None:
         posts = posts.filter(F.col("post_server_id") == F.lit(server_id))
@@ -181,8 +182,8 @@ WHERE b.balance > 3000.00
 
 def visible_messages(db: Tables) -> DataFrame:
     """The feed: posts not deleted (null counts as not deleted), with author and server names."""
-    posts = (db.distinct_posts()
-             .filter(~F.coalesce(F.col("is_deleted"), F.lit(False)))
+    posts = (db.posts.filter(~F.coalesce(F.col("is_deleted"), F.lit(False)))
+             .filter("user_id IS NOT NULL AND server_id IS NOT NULL").dropDuplicates(["message_id"])
              .select("user_id", "server_id", "message", "attachment", "sent_at"))
     return (posts.join(db.users.select("user_id", "username"), "user_id")
             .join(db.servers.select("server_id", "server_name"), "server_id")

@@ -57,8 +57,8 @@ class Tables:
         """Posts with redeliveries removed: one row per message_id.
 
         Rows that share a message_id are exact copies, so keeping any one of
-        them is deterministic.  This is a hash aggregate with map-side
-        combine, so redeliveries are dropped before the shuffle.
+        them is deterministic.  Filter ``posts`` first where a job
+        needs only some of them: copies pass or fail together.
         """
         return self.posts.dropDuplicates(["message_id"])
 
