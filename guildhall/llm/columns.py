@@ -5,8 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+#: Texts sent to a Python worker at once; Spark's default of 10,000 suits short rows.
+TEXTS_PER_BATCH = 1000
+
+
+def use_text_batches(spark: SparkSession) -> None:
+    """Make a session send texts to Python in batches that fit many workers' memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
+
 
 def arrow_column(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str):
     """A column function over one text column.

@@ -23,6 +23,7 @@ from guildhall.llm import (
     toxicity,
     url_rules,
 )
+from guildhall.llm.columns import use_text_batches
 from guildhall.session import work_dir
 
 #: Hosts and paths to keep or drop; the longest rule that fits a URL decides.
@@ -37,6 +38,7 @@ SHARDS = 16
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    use_text_batches(spark)
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
