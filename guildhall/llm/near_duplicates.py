@@ -199,11 +199,17 @@ def pairs_far_from_centers(members: DataFrame, stars: DataFrame, sizes: DataFram
     """Listed pairs of similar size that both differ a lot from their list's center.
 
     Similarity distance is a metric, so what is similar to a far class is not near itself.
+    Similar classes a and b have few shingles that no other class has: at most
+    ``(1 - s) / s`` of those that they share.
     """
+    slack = (100 - percent) / percent + 1e-9
     far = stars.filter(F.col("share") < NEAR + 1 - percent / 100).select("center", "set_id")
-    left = members.join(far, ["center", "set_id"]).join(sizes, "set_id").select("value", "set_id", "size")
+    shared = sizes.withColumn("others", F.col("size") - F.col("own")).filter(F.col("own") <= slack * F.col("others"))
+    left = members.join(far, ["center", "set_id"]).join(shared, "set_id").select(
+        "value", "set_id", "size", "own", "others")
     a, b = left.alias("a"), left.alias("b")
     return (a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.set_id") < F.col("b.set_id"))
+                   & (F.col("a.own") + F.col("b.own") <= slack * F.least("a.others", "b.others"))
                    & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")))
             .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
 
