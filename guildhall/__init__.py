@@ -13,9 +13,9 @@ import sys
 from pyspark import cloudpickle
 
 from guildhall.session import build_session, work_dir
-from guildhall.sources.tables import Tables, load_tables
+from guildhall.sources.tables import Tables, published_tables
 
-__all__ = ["Tables", "build_session", "load_tables", "work_dir"]
+__all__ = ["Tables", "build_session", "published_tables", "work_dir"]
 
 # Functions of this package travel to the executors whole, so it need not be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

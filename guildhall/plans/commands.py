@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from guildhall.functions.rules import first_failure, round_cents
 from guildhall.model import DEFAULT_ROLE_ID, MAX_BALANCE_CENTS, ROLE_IDS
-from guildhall.operators.ids import id_after, max_value, min_value
+from guildhall.operators.ids import first_seq_of, id_after, max_value
 from guildhall.sources.tables import Tables, role_name_expr
 
 
@@ -170,22 +170,24 @@ def classify_friendships(db: Tables) -> DataFrame:
     return req.select("seq", "user_1_id", "user_2_id", outcome.alias("outcome"))
 
 
-def add_friendships(db: Tables, outcomes: DataFrame | None = None) -> CommandResult:
-    """Apply friend requests; each accepted one adds both directed edges.
-
-    New edges get ids above the stored ones, increasing with seq (two per request).
-    """
-    outcomes = classify_friendships(db) if outcomes is None else outcomes
+def new_edges(db: Tables, outcomes: DataFrame) -> DataFrame:
+    """Both directed edges of each accepted request, ids above the stored ones by seq."""
     ok = outcomes.filter(F.col("outcome") == "ok")
     max_id = max_value(db.friendships, "edge_id")
-    first_seq = min_value(outcomes, "seq")
+    first_seq = first_seq_of(db.requests, "befriend")
     forward = ok.select(id_after("seq", max_id, first_seq, 2, 0).alias("edge_id"),
                         "user_1_id", "user_2_id")
     backward = ok.select(id_after("seq", max_id, first_seq, 2, 1).alias("edge_id"),
                          F.col("user_2_id").alias("user_1_id"),
                          F.col("user_1_id").alias("user_2_id"))
-    edges = (db.friendships.select("edge_id", "user_1_id", "user_2_id")
-             .unionByName(forward).unionByName(backward))
+    return forward.unionByName(backward)
+
+
+def add_friendships(db: Tables, outcomes: DataFrame | None = None) -> CommandResult:
+    """Apply friend requests; each accepted one adds both directed edges."""
+    outcomes = classify_friendships(db) if outcomes is None else outcomes
+    edges = db.friendships.select("edge_id", "user_1_id", "user_2_id").unionByName(
+        new_edges(db, outcomes))
     return CommandResult(outcomes, {"friendships": edges})
 
 
@@ -235,28 +237,25 @@ def openings(db: Tables, requests: DataFrame | None = None) -> DataFrame:
 
 
 def classify_openings(db: Tables) -> DataFrame:
-    """Open requests with outcome; an amount too large for a balance shows as null."""
-    return openings(db).select("seq", "user_id",
-                               F.col("amount").try_cast("decimal(8,2)").alias("amount"),
-                               "outcome")
+    """Open requests with the amount rounded to cents, and their outcome."""
+    return openings(db).select("seq", "user_id", "amount", "outcome")
 
 
 def open_balances(db: Tables, outcomes: DataFrame | None = None) -> CommandResult:
     """Apply balance openings: each accepted request appends a new balance row."""
     outcomes = classify_openings(db) if outcomes is None else outcomes
     max_id = max_value(db.balances, "balance_id")
-    first_seq = min_value(outcomes, "seq")
+    first_seq = first_seq_of(db.requests, "open")
     added = (outcomes.filter(F.col("outcome") == "ok")
              .select(id_after("seq", max_id, first_seq).alias("balance_id"), "user_id",
-                     F.col("amount").alias("balance")))
+                     F.col("amount").cast("decimal(8,2)").alias("balance")))
     balances = db.balances.select("balance_id", "user_id", "balance").unionByName(added)
     return CommandResult(outcomes, {"balances": balances})
 
 
 OPEN_BALANCES_SQL = """
 SELECT q.seq, q.user_id,
-  CASE WHEN abs(round(q.amount, 2)) <= 999999.99 THEN CAST(round(q.amount, 2) AS DECIMAL(8,2)) END
-    AS amount,
+  CAST(round(q.amount, 2) AS DECIMAL(12,2)) AS amount,
   CASE WHEN u.verified = false THEN 'unverified'
        WHEN abs(round(q.amount, 2)) > 999999.99 THEN 'overflow'
        WHEN q.amount IS NULL THEN 'not_null'
@@ -350,7 +349,7 @@ def audit_rows(db: Tables, outcomes: DataFrame) -> DataFrame:
     """Audit rows for the accepted delete calls, ids above the stored ones by seq."""
     ok = outcomes.filter(F.col("outcome") == "ok")
     max_id = max_value(db.audit_logs, "audit_id")
-    first_seq = min_value(outcomes, "seq")
+    first_seq = first_seq_of(db.requests, "delete")
     return ok.select(id_after("seq", max_id, first_seq).alias("audit_id"), "message_id",
                      F.col("author_id").alias("deleted_of_id"),
                      F.col("deleter_id").alias("deleted_by_id"), "server_id")

@@ -35,6 +35,15 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = filesystem(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = filesystem(spark, path)
     if not fs.exists(jpath):
@@ -55,16 +64,19 @@ class VersionedStore:
     def is_complete(self, version: int) -> bool:
         return path_exists(self.spark, f"{self.version_path(version)}/{MARKER}")
 
+    def _numbers(self) -> list[int]:
+        return sorted(int(name[1:]) for name in list_names(self.spark, self.root)
+                      if name.startswith("v") and name[1:].isdigit())
+
     def versions(self) -> list[int]:
-        found = []
-        for name in list_names(self.spark, self.root):
-            if name.startswith("v") and name[1:].isdigit() and self.is_complete(int(name[1:])):
-                found.append(int(name[1:]))
-        return sorted(found)
+        return [v for v in self._numbers() if self.is_complete(v)]
 
     def latest(self) -> int | None:
-        done = self.versions()
-        return done[-1] if done else None
+        return next((v for v in reversed(self._numbers()) if self.is_complete(v)), None)
+
+    def note(self, version: int) -> str:
+        """The text that was published with a version."""
+        return read_text(self.spark, f"{self.version_path(version)}/{MARKER}")
 
     def tables_in(self, version: int) -> list[str]:
         return [n for n in list_names(self.spark, self.version_path(version))

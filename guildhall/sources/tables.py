@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from guildhall.model import GIFT_PRICES, ROLES, SPECS, TableSpec
+from guildhall.sources.snapshots import VersionedStore
 
 
 def typed_scan(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -69,8 +70,11 @@ class Tables:
         return seed_gift_catalogue(self.spark)
 
 
-def load_tables(spark: SparkSession, root: str) -> Tables:
-    return Tables(spark, root)
+def published_tables(spark: SparkSession, root: str, store: str) -> Tables:
+    """The tables as jobs left them in ``store``; those that no job changed come from ``root``."""
+    versions = VersionedStore(spark, store)
+    newest = {name: v for v in versions.versions() for name in versions.tables_in(v) if name in SPECS}
+    return Tables(spark, root, {name: versions.read(name, v) for name, v in newest.items()})
 
 
 def seed_roles(spark: SparkSession) -> DataFrame:

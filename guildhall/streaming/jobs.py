@@ -3,41 +3,50 @@
 Each job reads its input folder as a stream (one micro-batch per file when
 ``max_files`` is 1) and runs until the available files are consumed
 (``availableNow``); started again with the same output folder it resumes
-from its checkpoint.  The stateless jobs write through a Parquet sink,
-whose commit log makes them exactly-once.  The command jobs apply their
-batch job to each micro-batch in ``foreachBatch`` over tables carried
-forward from earlier batches, publishing one version per batch (see
-``micro_batches``); the final result is the union of all batches' outcomes,
-which equals the batch job over the whole input when seq rises across
-micro-batches (a batch reaching back raises ``OutOfOrderBatch``).
+from its checkpoint.  Admission labels go through a Parquet sink,
+whose commit log makes them exactly-once.  The command jobs decide each micro-batch as
+their batch jobs do, over the tables that earlier requests left (see
+``micro_batches``).  Outcomes, tables and ids equal those of the batch job over the
+whole input, in whatever order and portions the requests arrive.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildhall.functions.rules import to_cents
+from guildhall.model import SPECS
 from guildhall.operators import ledger as L
-from guildhall.operators.ids import id_after, max_value, min_value
-from guildhall.plans import command_stream
+from guildhall.plans import analytics, command_stream, ingest
 from guildhall.plans import commands as M
-from guildhall.plans import ingest
 from guildhall.plans import ledger as LG
 from guildhall.session import work_dir
-from guildhall.sources.tables import Tables
-from guildhall.streaming.micro_batches import BatchLog, check_order, run_batches, table_stream
-
-EDGE_SCHEMA = "edge_id bigint, user_1_id bigint, user_2_id bigint"
-MEMBER_SCHEMA = "user_id bigint, server_id bigint, role_id bigint"
-AUDIT_SCHEMA = ("audit_id bigint, message_id bigint, deleted_of_id bigint, "
-                "deleted_by_id bigint, server_id bigint")
-FLAG_SCHEMA = "message_id bigint"
-TRANSFER_SCHEMA = "transfer_id bigint, sender_id bigint, receiver_id bigint, amount_sent decimal(8,2)"
-GIFT_SCHEMA = "gift_id bigint, sender_id bigint, receiver_id bigint, gift_type string"
-OUTCOME_SCHEMA = "seq bigint, kind string, outcome string"
+from guildhall.sources.snapshots import VersionedStore
+from guildhall.sources.tables import Tables, published_tables
+from guildhall.streaming.micro_batches import CommandLog, Step, run_batches, table_stream
+
+#: Columns of what the command streams add to the stored tables.
+ADDED = {
+    "requests": ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SPECS["requests"].schema),
+    "memberships": "user_id bigint, server_id bigint, role_id bigint",
+    "friendships": "edge_id bigint, user_1_id bigint, user_2_id bigint",
+    "audit_logs": ("audit_id bigint, message_id bigint, deleted_of_id bigint, "
+                   "deleted_by_id bigint, server_id bigint"),
+    "transfers": "transfer_id bigint, sender_id bigint, receiver_id bigint, amount_sent decimal(8,2)",
+    "gift_sends": "gift_id bigint, sender_id bigint, receiver_id bigint, gift_type string",
+    "closing": "source string, ref_id bigint, user_id bigint, balance_cents bigint",
+    "flagged": "message_id bigint",
+    "quarantine": "seq bigint, kind string",
+}
+FRIEND_OUTCOMES = "seq bigint, user_1_id bigint, user_2_id bigint, outcome string"
+DELETE_OUTCOMES = ("seq bigint, message_id bigint, deleter_id bigint, server_id bigint, "
+                   "author_id bigint, outcome string")
+LEDGER_OUTCOMES = ("seq bigint, kind string, user_id bigint, peer_id bigint, "
+                   "amount decimal(12,2), outcome string")
+OUTCOMES = "seq bigint, kind string, outcome string"
 
 
 def _paths(out: str) -> tuple[str, str]:
@@ -74,19 +83,22 @@ def land_posts(spark: SparkSession, root: str, source: str, out: str,
     db = Tables(spark, root)
     posts = table_stream(spark, source, "posts", max_files).dropDuplicates(["message_id"])
     checkpoint, versions = _paths(out)
-    log = BatchLog(spark, versions)
+    store = VersionedStore(spark, versions)
     accepted_cols = [c for c in ingest.POST_COLUMNS if c != "outcome"]
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if log.done(batch_id):
+        if store.is_complete(batch_id + 1):
             return
-        landed = ingest.post_messages(db, now, posts=batch)
-        log.publish_outcomes(batch_id, landed, lambda o: {
-            "accepted": o.filter(F.col("outcome") == "ok").select(*accepted_cols),
-            "quarantine": o.filter(F.col("outcome") != "ok")})
+        path = f"{store.version_path(batch_id + 1)}/outcomes"
+        ingest.post_messages(db, now, posts=batch).write.mode("overwrite").parquet(path)
+        landed = spark.read.parquet(path)
+        store.publish(batch_id + 1, {
+            "accepted": landed.filter(F.col("outcome") == "ok").select(*accepted_cols),
+            "quarantine": landed.filter(F.col("outcome") != "ok")})
 
     run_batches(posts, checkpoint, step)
-    return log.union("outcomes", _post_schema())
+    paths = [f"{store.version_path(version)}/outcomes" for version in store.versions()]
+    return spark.read.parquet(*paths) if paths else spark.createDataFrame([], _post_schema())
 
 
 def _post_schema() -> str:
@@ -96,171 +108,125 @@ def _post_schema() -> str:
 
 # -- command streams ------------------------------------------------------------------------
 
-def friendship_stream(spark: SparkSession, root: str, source: str, out: str,
-                      max_files: int | None = None) -> DataFrame:
-    """Apply befriend requests as they arrive; edges accepted earlier carry forward."""
-    db = Tables(spark, root)
-    reqs = table_stream(spark, source, "requests", max_files).filter(F.col("kind") == "befriend")
-    checkpoint, versions = _paths(out)
-    log = BatchLog(spark, versions)
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        if log.done(batch_id):
-            return
-        check_order(log, batch)
-        carried = db.replace(requests=batch, friendships=db.friendships.select(
-            "edge_id", "user_1_id", "user_2_id").unionByName(log.union("edges", EDGE_SCHEMA)))
-        before = max_value(carried.friendships, "edge_id")
+def _as_left(db: Tables, log: CommandLog, steps: list[Step], *names: str) -> Tables:
+    """The stored tables with the rows that ``steps`` have added to tables ``names``."""
+    return db.replace(**{
+        name: db.table(name).select(*[part.split()[0] for part in ADDED[name].split(", ")])
+        .unionByName(log.rows(name, ADDED[name], steps)) for name in names})
 
-        def derive(o: DataFrame) -> dict[str, DataFrame]:
-            edges = M.add_friendships(carried, o).tables["friendships"]
-            return {"edges": edges.filter(F.col("edge_id") > before),
-                    "progress": log.progress(batch)}
 
-        log.publish_outcomes(batch_id, M.classify_friendships(carried), derive)
+def _balance_rows(db: Tables, log: CommandLog, steps: list[Step]) -> DataFrame:
+    if not steps:
+        return L.balance_rows(db.balances)
+    return log.rows("closing", ADDED["closing"], [steps[-1]]).select(
+        "source", "ref_id", "user_id", F.col("balance_cents").alias("init_cents"),
+        F.lit(L.NO_SEQ).cast("long").alias("opened_at"))
 
-    run_batches(reqs, checkpoint, step)
-    return log.union("outcomes", "seq bigint, user_1_id bigint, user_2_id bigint, outcome string")
 
+def _run(spark: SparkSession, root: str, source: str, out: str, max_files: int | None,
+         kinds: tuple[str, ...] | None, outcomes: str,
+         decide: Callable[[Tables, Tables, CommandLog, list[Step]], dict[str, DataFrame]]) -> DataFrame:
+    """Apply the requests of ``kinds`` (default: all) as they arrive; returns their outcomes.
 
-def delete_stream(spark: SparkSession, root: str, source: str, out: str,
-                  max_files: int | None = None) -> DataFrame:
-    """Apply delete requests as they arrive: flag posts and append audit rows per batch."""
+    ``decide(db, seen, log, steps)`` gets the stored tables twice: with the requests to
+    apply, and with all requests up to them, from which new rows take their ids.
+    """
     db = Tables(spark, root)
-    reqs = table_stream(spark, source, "requests", max_files).filter(F.col("kind") == "delete")
+    reqs = table_stream(spark, source, "requests", max_files)
+    if kinds:
+        reqs = reqs.filter(F.col("kind").isin(*kinds))
     checkpoint, versions = _paths(out)
-    log = BatchLog(spark, versions)
+    log = CommandLog(spark, versions)
+    schemas = {**ADDED, "outcomes": outcomes}
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if log.done(batch_id):
-            return
-        check_order(log, batch)
-        carried = db.replace(requests=batch, audit_logs=db.audit_logs.unionByName(
-            log.union("audit", AUDIT_SCHEMA)))
-        log.publish_outcomes(batch_id, M.classify_deletes(carried), lambda o: {
-            "audit": M.audit_rows(carried, o), "flagged": M.flagged_posts(o),
-            "progress": log.progress(batch)})
+        def tables(requests: DataFrame, steps: list[Step]) -> dict[str, DataFrame]:
+            seen = log.rows("requests", ADDED["requests"], steps).unionByName(requests)
+            return decide(db.replace(requests=requests), db.replace(requests=seen), log, steps)
+        log.apply(batch, batch_id, schemas, tables, snapshots=("closing",))
 
     run_batches(reqs, checkpoint, step)
-    return log.union("outcomes", "seq bigint, message_id bigint, deleter_id bigint, "
-                                 "server_id bigint, author_id bigint, outcome string")
+    return log.rows("outcomes", outcomes)
 
 
-def delete_stream_tables(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
-    """Current posts (with flags) and audit log after a delete stream."""
-    db = Tables(spark, root)
-    log = BatchLog(spark, _paths(out)[1])
-    return {"posts": M.flag_posts(db.posts, log.union("flagged", FLAG_SCHEMA)),
-            "audit_logs": db.audit_logs.unionByName(log.union("audit", AUDIT_SCHEMA))}
-
+def friendship_stream(spark: SparkSession, root: str, source: str, out: str,
+                      max_files: int | None = None) -> DataFrame:
+    """Apply befriend requests as they arrive; edges accepted earlier carry forward."""
+    def decide(db, seen, log, steps):
+        outcomes = M.classify_friendships(_as_left(db, log, steps, "friendships")).checkpoint()
+        return {"outcomes": outcomes, "friendships": M.new_edges(seen, outcomes)}
 
-def _carried_rows(db: Tables, log: BatchLog) -> DataFrame:
-    closing = log.latest("closing")
-    if closing is None:
-        return L.balance_rows(db.balances)
-    return closing.select("source", "ref_id", "user_id",
-                          F.col("balance_cents").alias("init_cents"),
-                          F.lit(L.NO_SEQ).cast("long").alias("opened_at"))
-
-
-def _ledger_logs(carried: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
-    """New transfer and gift log rows of one batch, ids above everything stored so far."""
-    ok = outcomes.filter(F.col("outcome") == "ok")
-    first_seq = min_value(outcomes, "seq")
-    t_max = max_value(carried.transfers, "transfer_id")
-    g_max = max_value(carried.gift_sends, "gift_id")
-    return {
-        "transfers": ok.filter(F.col("kind") == "transfer").select(
-            id_after("seq", t_max, first_seq).alias("transfer_id"),
-            F.col("user_id").alias("sender_id"), F.col("peer_id").alias("receiver_id"),
-            F.col("amount").cast("decimal(8,2)").alias("amount_sent")),
-        "gift_sends": ok.filter(F.col("kind") == "gift").select(
-            id_after("seq", g_max, first_seq).alias("gift_id"),
-            F.col("user_id").alias("sender_id"), F.col("peer_id").alias("receiver_id"),
-            "gift_type"),
-    }
-
-
-def _with_logs(db: Tables, log: BatchLog, **extra: DataFrame) -> Tables:
-    return db.replace(
-        transfers=db.transfers.unionByName(log.union("transfers", TRANSFER_SCHEMA)),
-        gift_sends=db.gift_sends.unionByName(log.union("gift_sends", GIFT_SCHEMA)), **extra)
+    return _run(spark, root, source, out, max_files, ("befriend",), FRIEND_OUTCOMES, decide)
 
 
-def ledger_stream(spark: SparkSession, root: str, source: str, out: str,
+def delete_stream(spark: SparkSession, root: str, source: str, out: str,
                   max_files: int | None = None) -> DataFrame:
-    """Apply openings, transfers and gifts as they arrive; balances carry forward."""
-    db = Tables(spark, root)
-    reqs = (table_stream(spark, source, "requests", max_files)
-            .filter(F.col("kind").isin(*LG.LEDGER_KINDS)))
-    checkpoint, versions = _paths(out)
-    log = BatchLog(spark, versions)
+    """Apply delete requests as they arrive: flag posts and append audit rows per batch."""
+    def decide(db, seen, log, steps):
+        outcomes = M.classify_deletes(db).checkpoint()
+        return {"outcomes": outcomes, "audit_logs": M.audit_rows(seen, outcomes),
+                "flagged": M.flagged_posts(outcomes)}
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        if log.done(batch_id):
-            return
-        check_order(log, batch)
-        carried = _with_logs(db, log)
-        replay = LG.run_replay(carried, requests=batch, rows=_carried_rows(db, log))
-        outcomes = replay.outcomes.checkpoint()
-        tables = {"outcomes": LG.ledger_outcomes(LG.Replay(outcomes, replay.closing,
-                                                           replay.opened, replay.rounds)),
-                  "closing": replay.closing, "progress": log.progress(batch)}
-        tables.update(_ledger_logs(carried, outcomes))
-        log.publish(batch_id, tables, note=f"rounds={replay.rounds}")
+    return _run(spark, root, source, out, max_files, ("delete",), DELETE_OUTCOMES, decide)
 
-    run_batches(reqs, checkpoint, step)
-    return log.union("outcomes", "seq bigint, kind string, user_id bigint, peer_id bigint, "
-                                 "amount decimal(12,2), outcome string")
 
+def ledger_stream(spark: SparkSession, root: str, source: str, out: str,
+                  max_files: int | None = None) -> DataFrame:
+    """Apply openings, transfers and gifts as they arrive; balances carry forward."""
+    def decide(db, seen, log, steps):
+        replay = LG.run_replay(db, rows=_balance_rows(db, log, steps))
+        replay.outcomes = replay.outcomes.checkpoint()
+        return {"outcomes": LG.ledger_outcomes(replay), "closing": replay.closing,
+                **LG.new_log_rows(seen, replay.outcomes)}
 
-def ledger_stream_balances(spark: SparkSession, out: str) -> DataFrame:
-    """Closing balances after a ledger stream: source, ref_id, user_id, balance."""
-    closing = BatchLog(spark, _paths(out)[1]).latest("closing")
-    return L.closing_decimal(closing)
+    return _run(spark, root, source, out, max_files, LG.LEDGER_KINDS, LEDGER_OUTCOMES, decide)
 
 
 def request_stream(spark: SparkSession, root: str, source: str, out: str,
                    max_files: int | None = None) -> DataFrame:
     """Apply the whole command stream as it arrives, carrying every table forward."""
-    db = Tables(spark, root)
-    reqs = table_stream(spark, source, "requests", max_files)
-    checkpoint, versions = _paths(out)
-    log = BatchLog(spark, versions)
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        if log.done(batch_id):
-            return
-        check_order(log, batch)
-        carried = _with_logs(
-            db, log, requests=batch,
-            memberships=db.memberships.select("user_id", "server_id", "role_id")
-            .unionByName(log.union("memberships", MEMBER_SCHEMA)),
-            friendships=db.friendships.select("edge_id", "user_1_id", "user_2_id")
-            .unionByName(log.union("edges", EDGE_SCHEMA)),
-            audit_logs=db.audit_logs.unionByName(log.union("audit", AUDIT_SCHEMA)))
-        edge_max = max_value(carried.friendships, "edge_id")
+    def decide(db, seen, log, steps):
         outcomes, accepted, friends, replay, deletes, unknown = command_stream.classify_all(
-            carried, rows=_carried_rows(db, log))
-        ledger_out = replay.outcomes.checkpoint()
-        tables = {
-            "outcomes": outcomes,
-            "memberships": accepted.select("user_id", "server_id", "role_id"),
-            "edges": friends.tables["friendships"].filter(F.col("edge_id") > edge_max),
-            "closing": replay.closing,
-            "audit": M.audit_rows(carried, deletes),
-            "flagged": M.flagged_posts(deletes),
-            "quarantine": unknown,
-            "progress": log.progress(batch),
-        }
-        tables.update(_ledger_logs(carried, ledger_out))
-        log.publish(batch_id, tables, note=f"ledger_rounds={replay.rounds}")
+            _as_left(db, log, steps, "memberships", "friendships"), rows=_balance_rows(db, log, steps))
+        return {"outcomes": outcomes, "closing": replay.closing,
+                "memberships": accepted.select("user_id", "server_id", "role_id"),
+                "friendships": M.new_edges(seen, friends),
+                "audit_logs": M.audit_rows(seen, deletes), "flagged": M.flagged_posts(deletes),
+                "quarantine": unknown.select("seq", "kind"),
+                **LG.new_log_rows(seen, replay.outcomes.checkpoint())}
 
-    run_batches(reqs, checkpoint, step)
-    return log.union("outcomes", OUTCOME_SCHEMA)
+    return _run(spark, root, source, out, max_files, None, OUTCOMES, decide)
 
 
-# -- registered entry points: (spark, folder of tables) ---------------------------------------
+def tables_after(spark: SparkSession, root: str, out: str) -> Tables:
+    """The tables as a command stream in ``out`` left them: stored rows plus accepted changes."""
+    db = Tables(spark, root)
+    log = CommandLog(spark, _paths(out)[1])
+    steps = log.steps()
+    if not steps:
+        return db
+    held = set(log.store.tables_in(steps[-1].version))
+    after = _as_left(db, log, steps, *sorted(
+        held & {"memberships", "friendships", "audit_logs", "transfers", "gift_sends"}))
+    if "closing" in held:
+        seen = db.replace(requests=log.rows("requests", ADDED["requests"], steps))
+        closing = log.rows("closing", ADDED["closing"], [steps[-1]])
+        after = after.replace(balances=LG.balance_table(seen, closing))
+    if "flagged" in held:
+        after = after.replace(posts=M.flag_posts(db.posts, log.rows("flagged", ADDED["flagged"], steps)))
+    return after
+
+
+def publish_tables(spark: SparkSession, root: str, out: str, store: str) -> Tables:
+    """Write the tables that a command stream changed as the next version of ``store``."""
+    after = tables_after(spark, root, out)
+    versions = VersionedStore(spark, store)
+    changed = ("memberships", "friendships", "audit_logs", "transfers", "gift_sends", "balances", "posts")
+    versions.publish((versions.latest() or 0) + 1, {name: after.table(name) for name in changed})
+    return published_tables(spark, root, store)
+
+
+# -- jobs over one folder of tables ---------------------------------------
 
 def stream_admission(spark: SparkSession, root: str) -> DataFrame:
     return admission_labels(spark, root, root, work_dir(spark, "stream_admission"))
@@ -284,3 +250,10 @@ def stream_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_requests(spark: SparkSession, root: str) -> DataFrame:
     return request_stream(spark, root, root, work_dir(spark, "stream_requests"))
+
+
+def accounts_after_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Where every account stands once all requests of the stream are applied."""
+    out = work_dir(spark, "accounts_after_stream")
+    request_stream(spark, root, root, out)
+    return analytics.account_standing(publish_tables(spark, root, out, f"{out}/tables"))

@@ -10,6 +10,7 @@ from guildhall.plans import command_stream, ingest
 from guildhall.plans import commands as M
 from guildhall.plans import ledger as LG
 from guildhall.streaming import jobs as S
+from guildhall.streaming import micro_batches
 
 
 def _split(src: str, dest: str, table: str, parts: int, order: str | None = None,
@@ -30,65 +31,85 @@ def _rows(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-@pytest.fixture()
-def landing(tmp_path, odd_dir):
+@pytest.fixture(params=[2, 5])
+def landing(request, tmp_path, odd_dir):
+    """Requests as they lie in the table, which is not in seq order."""
     dest = str(tmp_path / "landing")
-    _split(odd_dir, dest, "requests", 3, order="seq")
+    _split(odd_dir, dest, "requests", request.param)
     return dest
 
 
+def _same_rows(got, want):
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
 def test_stream_admission_equals_batch(spark, odd_db, odd_dir, landing, tmp_path):
     got = S.admission_labels(spark, odd_dir, landing, str(tmp_path / "out"), max_files=1)
     joins = M.requests_of(odd_db, "join").select("seq", "user_id", "server_id")
-    want = M.admission_gate(joins, odd_db).select(
+    _same_rows(got, M.admission_gate(joins, odd_db).select(
         "seq", "user_id", "server_id",
-        F.when(F.col("gated"), "gated").otherwise("passed").alias("label"))
-    assert _rows(got, want.columns) == _rows(want, want.columns)
+        F.when(F.col("gated"), "gated").otherwise("passed").alias("label")))
 
 
 def test_stream_posts_equals_batch(spark, odd_db, odd_dir, tmp_path):
     dest = str(tmp_path / "posts")
     _split(odd_dir, dest, "posts", 4)
     got = S.land_posts(spark, odd_dir, dest, str(tmp_path / "out"), max_files=1)
-    want = ingest.post_messages(odd_db)
-    assert got.count() == want.count()
-    assert _rows(got, want.columns) == _rows(want, want.columns)
+    _same_rows(got, ingest.post_messages(odd_db))
 
 
 def test_stream_friendships_equals_batch(spark, odd_db, odd_dir, landing, tmp_path):
-    got = S.friendship_stream(spark, odd_dir, landing, str(tmp_path / "out"), max_files=1)
-    want = M.classify_friendships(odd_db)
-    assert _rows(got, want.columns) == _rows(want, want.columns)
+    out = str(tmp_path / "out")
+    got = S.friendship_stream(spark, odd_dir, landing, out, max_files=1)
+    want = M.add_friendships(odd_db)
+    _same_rows(got, want.outcomes)
+    _same_rows(S.tables_after(spark, odd_dir, out).friendships, want.tables["friendships"])
 
 
 def test_stream_deletes_equals_batch(spark, odd_db, odd_dir, landing, tmp_path):
     out = str(tmp_path / "out")
     got = S.delete_stream(spark, odd_dir, landing, out, max_files=1)
-    want = M.classify_deletes(odd_db)
-    assert _rows(got, want.columns) == _rows(want, want.columns)
-    tables = S.delete_stream_tables(spark, odd_dir, out)
-    batch = M.apply_deletes(odd_db, want)
-    assert tables["audit_logs"].count() == batch["audit_logs"].count()
-    assert (tables["posts"].filter("is_deleted").count()
-            == batch["posts"].filter("is_deleted").count())
+    want = M.delete_messages(odd_db)
+    _same_rows(got, want.outcomes)
+    after = S.tables_after(spark, odd_dir, out)
+    _same_rows(after.audit_logs, want.tables["audit_logs"])
+    _same_rows(after.posts.filter("is_deleted").select("message_id"),
+               want.tables["posts"].filter("is_deleted").select("message_id"))
 
 
 def test_stream_ledger_equals_batch_across_restart(spark, odd_db, odd_dir, tmp_path):
     dest = str(tmp_path / "landing")
     out = str(tmp_path / "out")
-    _split(odd_dir, dest, "requests", 3, order="seq", last=1)
+    _split(odd_dir, dest, "requests", 3, last=1)
     S.ledger_stream(spark, odd_dir, dest, out, max_files=1)
-    _split(odd_dir, dest, "requests", 3, order="seq", first=1)
+    _split(odd_dir, dest, "requests", 3, first=1)
     got = S.ledger_stream(spark, odd_dir, dest, out, max_files=1)
-    rep = LG.run_replay(odd_db)
-    want = LG.ledger_outcomes(rep)
-    assert _rows(got, want.columns) == _rows(want, want.columns)
-    cols = ["source", "ref_id", "user_id", "balance"]
-    assert (_rows(S.ledger_stream_balances(spark, out), cols)
-            == _rows(LG.closing_balances(rep), cols))
-
-
-def test_stream_requests_equals_batch(spark, odd_db, odd_dir, landing, tmp_path):
-    got = S.request_stream(spark, odd_dir, landing, str(tmp_path / "out"), max_files=1)
-    want = command_stream.apply_requests(odd_db).outcomes
-    assert _rows(got, want.columns) == _rows(want, want.columns)
+    replay = LG.run_replay(odd_db)
+    _same_rows(got, LG.ledger_outcomes(replay))
+    after = S.tables_after(spark, odd_dir, out)
+    for name, table in LG.new_tables(odd_db, replay).items():
+        _same_rows(after.table(name), table)
+
+
+def test_stream_requests_equals_batch(spark, odd_db, odd_dir, tmp_path):
+    dest, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _split(odd_dir, dest, "requests", 3)
+    got = S.request_stream(spark, odd_dir, dest, out, max_files=1)
+    want = command_stream.apply_requests(odd_db)
+    _same_rows(got, want.outcomes)
+    after = S.publish_tables(spark, odd_dir, out, f"{out}/tables")
+    for name, table in want.tables.items():
+        if name != "posts":
+            _same_rows(after.table(name), table)
+
+
+def test_many_batches_are_compacted_and_repeats_change_nothing(spark, odd_db, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(micro_batches, "COMPACT_EVERY", 2)
+    dest, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _split(odd_dir, dest, "requests", 5, order="seq")
+    os.link(f"{dest}/requests-00003.parquet", f"{dest}/requests-00009.parquet")
+    S.delete_stream(spark, odd_dir, dest, out, max_files=1)
+    log = micro_batches.CommandLog(spark, f"{out}/versions")
+    assert any(step.whole for step in log.steps())
+    log.apply(odd_db.requests, 5, S.ADDED, lambda requests, steps: pytest.fail("applied again"))
+    _same_rows(S.tables_after(spark, odd_dir, out).audit_logs, M.delete_messages(odd_db).tables["audit_logs"])
