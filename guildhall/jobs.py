@@ -3,7 +3,8 @@
 These are the entry points a scheduler calls.  Each builds the plan for one
 job over ``root/<table>.parquet`` and returns the result DataFrame.  Jobs
 that change tables publish one version under the session's checkpoint
-folder (``<checkpoint>/guildhall/<job>/<run>/v000001``): the outcome rows
+folder (``<checkpoint>/guildhall/<job>/<run>/v000001``), or the next version of the folder
+``store``, from which later jobs and reports go on: the outcome rows
 are written first, the new tables are derived from the written outcomes
 (so nothing is computed twice), and the completion marker is written last.
 The returned DataFrame reads the written outcomes.
@@ -11,25 +12,27 @@ The returned DataFrame reads the written outcomes.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.operators import constraints as C
-from guildhall.plans import analytics, audits, graph, ingest, layout, reports
+from guildhall.plans import analytics, audits, exports, graph, ingest, layout, reports, search
 from guildhall.plans import sql_surface as surface
 from guildhall.plans import command_stream
 from guildhall.plans import commands as M
 from guildhall.plans import ledger as LG
 from guildhall.session import checkpoint_root, work_dir
 from guildhall.sources.snapshots import VersionedStore
-from guildhall.sources.tables import Tables
+from guildhall.sources.tables import Tables, published_tables
 
 
-def _db(spark: SparkSession, root: str) -> Tables:
+def _db(spark: SparkSession, root: str, store: str | None = None) -> Tables:
     checkpoint_root(spark)
-    return Tables(spark, root)
+    return published_tables(spark, root, store) if store else Tables(spark, root)
 
 
 class RejectedBatch(ValueError):
@@ -38,24 +41,23 @@ class RejectedBatch(ValueError):
 
 def land(spark: SparkSession, job: str, outcomes: DataFrame,
          derive: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
-         columns: list[str] | None = None, on_error: str = "quarantine") -> DataFrame:
+         columns: list[str] | None = None, on_error: str = "quarantine",
+         store: str | None = None) -> DataFrame:
     """Write outcomes, then the tables derived from them, then the completion marker.
 
     ``on_error='quarantine'`` lands the accepted rows and sets the rest aside;
     ``'fail'`` treats the input as one statement: any rejected row raises
     ``RejectedBatch`` before the marker is written, so nothing is published.
     """
-    store = VersionedStore(spark, work_dir(spark, job))
-    base = store.version_path(1)
-    outcomes.write.mode("overwrite").parquet(f"{base}/outcomes")
-    written = spark.read.parquet(f"{base}/outcomes")
+    versions = VersionedStore(spark, store or work_dir(spark, job))
+    version = (versions.latest() or 0) + 1
+    written = versions.write(version, {"outcomes": outcomes})["outcomes"]
     if on_error == "fail":
         bad = written.filter(F.col("outcome") != "ok").limit(1).collect()
         if bad:
             raise RejectedBatch(f"{job}: row rejected as {bad[0]['outcome']}")
-    store.publish(1, derive(written) if derive else {})
-    result = store.read("outcomes", 1)
-    return result.select(*columns) if columns else result
+    versions.publish(version, derive(written) if derive else {})
+    return written.select(*columns) if columns else written
 
 
 def _split(accepted_cols: list[str]) -> Callable[[DataFrame], dict[str, DataFrame]]:
@@ -67,56 +69,63 @@ def _split(accepted_cols: list[str]) -> Callable[[DataFrame], dict[str, DataFram
 
 # -- reports ------------------------------------------------------------------
 
-def server_members(spark: SparkSession, root: str) -> DataFrame:
-    return reports.server_members(_db(spark, root))
+def server_members(spark: SparkSession, root: str, server_id: int | None = None,
+                   store: str | None = None) -> DataFrame:
+    return reports.server_members(_db(spark, root, store), server_id)
 
 
-def user_friends(spark: SparkSession, root: str) -> DataFrame:
-    return reports.user_friends(_db(spark, root))
+def user_friends(spark: SparkSession, root: str, user_id: int | None = None,
+                 store: str | None = None) -> DataFrame:
+    return reports.user_friends(_db(spark, root, store), user_id)
 
 
-def user_servers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.user_servers(_db(spark, root))
+def user_servers(spark: SparkSession, root: str, user_id: int | None = None,
+                 store: str | None = None) -> DataFrame:
+    return reports.user_servers(_db(spark, root, store), user_id)
 
 
-def moderation_log(spark: SparkSession, root: str) -> DataFrame:
-    return reports.moderation_log(_db(spark, root))
+def moderation_log(spark: SparkSession, root: str, server_id: int | None = None,
+                   store: str | None = None) -> DataFrame:
+    return reports.moderation_log(_db(spark, root, store), server_id)
 
 
-def points_log(spark: SparkSession, root: str) -> DataFrame:
-    return reports.points_log(_db(spark, root))
+def points_log(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return reports.points_log(_db(spark, root, store))
 
 
-def gift_log(spark: SparkSession, root: str) -> DataFrame:
-    return reports.gift_log(_db(spark, root))
+def gift_log(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return reports.gift_log(_db(spark, root, store))
 
 
-def user_balances(spark: SparkSession, root: str) -> DataFrame:
-    return reports.user_balances(_db(spark, root))
+def user_balances(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return reports.user_balances(_db(spark, root, store))
 
 
-def balance_search(spark: SparkSession, root: str) -> DataFrame:
-    return reports.balance_search(_db(spark, root))
+def balance_search(spark: SparkSession, root: str, above: Decimal = Decimal("3000.00"),
+                   store: str | None = None) -> DataFrame:
+    return reports.balance_search(_db(spark, root, store), above)
 
 
-def visible_messages(spark: SparkSession, root: str) -> DataFrame:
-    return reports.visible_messages(_db(spark, root))
+def visible_messages(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return reports.visible_messages(_db(spark, root, store))
 
 
-def sent_gifts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sent_gifts(_db(spark, root))
+def sent_gifts(spark: SparkSession, root: str, user_id: int | None = None,
+               store: str | None = None) -> DataFrame:
+    return reports.sent_gifts(_db(spark, root, store), user_id)
 
 
-def sent_points(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sent_points(_db(spark, root))
+def sent_points(spark: SparkSession, root: str, user_id: int | None = None,
+                store: str | None = None) -> DataFrame:
+    return reports.sent_points(_db(spark, root, store), user_id)
 
 
-def username_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return reports.username_lookup(_db(spark, root))
+def username_lookup(spark: SparkSession, root: str, names: DataFrame | None = None) -> DataFrame:
+    return reports.username_lookup(_db(spark, root), names)
 
 
-def server_level_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return reports.server_level_lookup(_db(spark, root))
+def server_level_lookup(spark: SparkSession, root: str, names: DataFrame | None = None) -> DataFrame:
+    return reports.server_level_lookup(_db(spark, root), names)
 
 
 def resolve_names(spark: SparkSession, root: str) -> DataFrame:
@@ -161,6 +170,24 @@ def server_latest_posts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.server_latest_posts(_db(spark, root))
 
 
+def hot_accounts(spark: SparkSession, root: str, threshold: float = 0.01) -> DataFrame:
+    return analytics.hot_accounts(_db(spark, root), threshold)
+
+
+def member_retention(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.member_retention(_db(spark, root))
+
+
+def search_index(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{work_dir(spark, 'search_index')}/postings"
+    return search.word_counts(search.write_index(search.postings(_db(spark, root)), path))
+
+
+def export_accounts(spark: SparkSession, root: str, usernames: list[str] | None = None) -> DataFrame:
+    path = f"{work_dir(spark, 'export_accounts')}/rows"
+    return exports.write_export(exports.account_rows(_db(spark, root), usernames), path).drop("content")
+
+
 def mutual_friends(spark: SparkSession, root: str) -> DataFrame:
     return graph.mutual_friends(_db(spark, root))
 
@@ -233,10 +260,9 @@ def check_predicates(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Run all checks once, write each check's violations and the quarantine, then count."""
-    checks = C.run_checks(_db(spark, root))
     store = VersionedStore(spark, work_dir(spark, "quality_report"))
-    store.publish(1, {**checks, "quarantine": C.quarantine_rows(checks)})
-    written = {name: store.read(name, 1) for name in checks}
+    written = store.write(1, C.run_checks(_db(spark, root)))
+    store.publish(1, {"quarantine": C.quarantine_rows(written)})
     return C.violation_counts(written)
 
 
@@ -254,9 +280,10 @@ def ingest_servers(spark: SparkSession, root: str, on_error: str = "quarantine")
                 ingest.SERVER_COLUMNS, on_error)
 
 
-def post_messages(spark: SparkSession, root: str, on_error: str = "quarantine") -> DataFrame:
+def post_messages(spark: SparkSession, root: str, on_error: str = "quarantine",
+                  now: dt.datetime = ingest.DEFAULT_NOW) -> DataFrame:
     cols = [c for c in ingest.POST_COLUMNS if c != "outcome"]
-    return land(spark, "post_messages", ingest.post_messages(_db(spark, root)), _split(cols),
+    return land(spark, "post_messages", ingest.post_messages(_db(spark, root), now), _split(cols),
                 on_error=on_error)
 
 
@@ -269,58 +296,63 @@ def send_direct_messages(spark: SparkSession, root: str,
 
 # -- commands ---------------------------------------------------------------------------
 
-def admit_members(spark: SparkSession, root: str) -> DataFrame:
-    db = _db(spark, root)
+def admit_members(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    db = _db(spark, root, store)
     return land(spark, "admit_members", M.classify_joins(db),
-                lambda out: M.admit_members(db, out).tables)
+                lambda out: M.admit_members(db, out).tables, store=store)
 
 
 def admitted_roster(spark: SparkSession, root: str) -> DataFrame:
     return M.admitted_roster(_db(spark, root))
 
 
-def add_friendships(spark: SparkSession, root: str) -> DataFrame:
-    db = _db(spark, root)
+def add_friendships(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    db = _db(spark, root, store)
     return land(spark, "add_friendships", M.classify_friendships(db),
-                lambda out: M.add_friendships(db, out).tables)
+                lambda out: M.add_friendships(db, out).tables, store=store)
 
 
-def open_balances(spark: SparkSession, root: str) -> DataFrame:
-    db = _db(spark, root)
+def open_balances(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    db = _db(spark, root, store)
     return land(spark, "open_balances", M.classify_openings(db),
-                lambda out: M.open_balances(db, out).tables)
+                lambda out: M.open_balances(db, out).tables, store=store)
 
 
 def authorize_deletes(spark: SparkSession, root: str) -> DataFrame:
     return M.authorize_deletes(_db(spark, root))
 
 
-def delete_messages(spark: SparkSession, root: str) -> DataFrame:
-    db = _db(spark, root)
+def delete_messages(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    db = _db(spark, root, store)
     return land(spark, "delete_messages", M.classify_deletes(db),
-                lambda out: M.delete_messages(db, out).tables)
+                lambda out: M.delete_messages(db, out).tables, store=store)
 
 
 def _ledger(spark: SparkSession, root: str, job: str, kinds: tuple[str, ...],
-            shape: Callable[[LG.Replay], DataFrame]) -> DataFrame:
-    db = _db(spark, root)
+            shape: Callable[[LG.Replay], DataFrame], store: str | None) -> DataFrame:
+    db = _db(spark, root, store)
     replay = LG.run_replay(db, kinds)
-    store = VersionedStore(spark, work_dir(spark, job))
-    store.publish(1, {"outcomes": shape(replay), **LG.new_tables(db, replay)},
-                  note=f"rounds={replay.rounds}")
-    return store.read("outcomes", 1)
+    versions = VersionedStore(spark, store or work_dir(spark, job))
+    version = (versions.latest() or 0) + 1
+    versions.publish(version, {"outcomes": shape(replay), **LG.new_tables(db, replay)},
+                     note=f"rounds={replay.rounds}")
+    return versions.read("outcomes", version)
+
+
+def replay_ledger(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _ledger(spark, root, "replay_ledger", LG.LEDGER_KINDS, LG.ledger_outcomes, store)
 
 
-def replay_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return _ledger(spark, root, "replay_ledger", LG.LEDGER_KINDS, LG.ledger_outcomes)
+def transfer_points(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _ledger(spark, root, "transfer_points", ("transfer",), LG.transfer_outcomes, store)
 
 
-def transfer_points(spark: SparkSession, root: str) -> DataFrame:
-    return _ledger(spark, root, "transfer_points", ("transfer",), LG.transfer_outcomes)
+def send_gifts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _ledger(spark, root, "send_gifts", ("gift",), LG.gift_outcomes, store)
 
 
-def send_gifts(spark: SparkSession, root: str) -> DataFrame:
-    return _ledger(spark, root, "send_gifts", ("gift",), LG.gift_outcomes)
+def account_statement(spark: SparkSession, root: str) -> DataFrame:
+    return LG.account_statement(LG.run_replay(_db(spark, root)))
 
 
 def ledger_closing_balances(spark: SparkSession, root: str) -> DataFrame:

@@ -82,6 +82,12 @@ class VersionedStore:
         return [n for n in list_names(self.spark, self.version_path(version))
                 if not n.startswith("_")]
 
+    def write(self, version: int, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write tables of a version that is not published yet; returns them as written."""
+        for name, frame in tables.items():
+            frame.write.mode("overwrite").parquet(f"{self.version_path(version)}/{name}")
+        return {name: self.read(name, version) for name in tables}
+
     def publish(self, version: int, tables: dict[str, DataFrame], note: str = "") -> str:
         """Write every table of ``version``, then its completion marker.
 
@@ -93,8 +99,7 @@ class VersionedStore:
         base = self.version_path(version)
         if self.is_complete(version):
             return base
-        for name, frame in tables.items():
-            frame.write.mode("overwrite").parquet(f"{base}/{name}")
+        self.write(version, tables)
         touch(self.spark, f"{base}/{MARKER}", note)
         return base
 

@@ -7,6 +7,8 @@ import pytest
 from guildhall.operators import constraints as C
 from guildhall.plans import analytics as A
 from guildhall.plans import audits as U
+from guildhall.plans import exports as X
+from guildhall.plans import search as S
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -33,11 +35,17 @@ CASES = [
     (A.gift_spend_by_type, A.GIFT_SPEND_BY_TYPE_SQL),
     (A.transfer_pairs, A.TRANSFER_PAIRS_SQL),
     (A.server_latest_posts, A.SERVER_LATEST_POSTS_SQL),
+    (A.account_standing, A.ACCOUNT_STANDING_SQL),
+    (A.hot_accounts, A.HOT_ACCOUNTS_SQL),
+    (A.member_retention, A.MEMBER_RETENTION_SQL),
+    (lambda db: S.word_counts(S.postings(db)), S.SEARCH_INDEX_SQL),
+    (lambda db: X.account_rows(db).drop("content"), X.EXPORT_ACCOUNTS_SQL),
 ]
 IDS = ["not_null", "lengths", "enums", "unique", "foreign_keys", "predicates", "quality",
        "audit_posts", "unverified", "repeat_deletes", "cross_server", "nonmember",
        "dup_balances", "one_sided", "destroyed", "reconcile", "overview", "daily",
-       "activity", "dm_threads", "gift_spend", "transfer_pairs", "latest_posts"]
+       "activity", "dm_threads", "gift_spend", "transfer_pairs", "latest_posts",
+       "standing", "hot_accounts", "retention", "search", "export"]
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=IDS)

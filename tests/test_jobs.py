@@ -3,7 +3,10 @@
 import pytest
 
 from guildhall import jobs
+from guildhall.plans import ledger as LG
+from guildhall.session import checkpoint_root
 from guildhall.sources.snapshots import VersionedStore
+from guildhall.sources.tables import published_tables
 
 
 def test_load_quarantines_and_publishes(spark, odd_dir):
@@ -20,3 +23,42 @@ def test_load_quarantines_and_publishes(spark, odd_dir):
 def test_fail_mode_publishes_nothing(spark, odd_dir):
     with pytest.raises(jobs.RejectedBatch):
         jobs.ingest_users(spark, odd_dir, on_error="fail")
+
+
+def test_jobs_go_on_from_a_published_store(spark, odd_dir, tmp_path):
+    store = str(tmp_path / "store")
+    opened = jobs.open_balances(spark, odd_dir, store=store).filter("outcome = 'ok'").count()
+    sent = jobs.transfer_points(spark, odd_dir, store=store).filter("outcome = 'ok'").count()
+    base, after = published_tables(spark, odd_dir, str(tmp_path / "none")), published_tables(spark, odd_dir, store)
+    assert after.balances.count() == base.balances.count() + opened
+    assert after.balances.select("balance_id").distinct().count() == after.balances.count()
+    assert after.transfers.count() == base.transfers.count() + sent
+    assert jobs.user_balances(spark, odd_dir, store=store).count() > jobs.user_balances(spark, odd_dir).count()
+
+
+def test_statement_runs_from_stored_to_closing_balance(spark, odd_db):
+    replay = LG.run_replay(odd_db)
+    balance = {("existing", r.balance_id): r.balance for r in odd_db.balances.collect()}
+    entries = sorted(LG.account_statement(replay).collect(), key=lambda r: r.seq)
+    for row in entries:
+        key = (row.source, row.ref_id)
+        assert row.entry != "opened" or key not in balance
+        balance[key] = balance.get(key, 0) + row.change
+        assert row.balance_after == balance[key]
+    assert balance == {(r.source, r.ref_id): r.balance for r in LG.closing_balances(replay).collect()}
+    assert {row.entry for row in entries} == {"opened", "sent", "received", "gift"}
+
+
+def test_cluster_needs_a_shared_checkpoint_folder():
+    class Unset:
+        """Stands for a session on a cluster without a checkpoint folder."""
+        master = "spark://example:7077"
+        conf = {}
+
+        def getCheckpointDir(self):
+            return None
+
+    session = Unset()
+    session.sparkContext = session
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)
