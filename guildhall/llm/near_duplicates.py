@@ -169,7 +169,8 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     share = both / (F.size(a) + F.size(b) - both)
     apart = F.concat(F.array_except(a, b), F.array_except(b, a))
     return (pairs.join(left, "center").join(right, "set_id")
-            .select("center", "set_id", share.alias("share"), _similar(a, b, percent).alias("similar"),
+            .select("center", "set_id", F.size(b).alias("total"), share.alias("share"),
+                    _similar(a, b, percent).alias("similar"),
                     F.when(share >= NEAR, apart).alias("apart")))
 
 
@@ -180,19 +181,29 @@ def pairs_around_centers(stars: DataFrame, percent: int) -> DataFrame:
     center but to y, then x and y share more than ``(1 - r) / 2`` of y's differences, where
     r is ``(1 - s) / (1 + s)`` for a least similarity s.  So they share one of the rarest
     ``(1 + r) / 2`` of them, and edits that few others have are all that is looked up.
+
+    The two sets differ in ``sx + sy - 2 * common`` shingles, which may be r of both sizes at
+    most.  With differences in one order, from rare to frequent, the first common one leaves
+    room for only so many more; pairs without enough room are not made.
     """
     ratio = (100 - percent) / (100 + percent)
     each = stars.filter(F.col("share") >= NEAR).select(
-        "center", "set_id", "similar", F.size("apart").alias("size"), F.explode("apart").alias("value"))
+        "center", "set_id", "similar", "total", F.size("apart").alias("size"), F.explode("apart").alias("value"))
     counts = each.groupBy("center", "value").count().filter("count > 1")
     shared = each.join(counts, ["center", "value"])
     order = Window.partitionBy("center", "set_id").orderBy("count", "value")
     alone = F.col("size") - F.count("*").over(Window.partitionBy("center", "set_id"))
-    rare = (shared.withColumn("rank", F.row_number().over(order) + alone)
-            .filter(F.col("rank") <= F.col("size") * (1 + ratio) / 2 + 1)
-            .select("center", "value", F.col("set_id").alias("other")))
-    return (shared.filter(~F.col("similar")).join(rare, ["center", "value"]).filter("set_id <> other")
-            .select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct())
+    ranked = (shared.withColumn("rank", F.row_number().over(order) + alone)
+              .withColumn("room", F.col("size") - F.col("rank") + 1)
+              # Half of this, summed over both sets, is the least number of common differences.
+              .withColumn("excess", F.col("size") - F.lit(ratio) * F.col("total")))
+    x = ranked.filter(~F.col("similar")).alias("x")
+    y = ranked.filter(F.col("rank") <= F.col("size") * (1 + ratio) / 2 + 1).alias("y")
+    enough = 2 * F.least("x.room", "y.room") >= F.col("x.excess") + F.col("y.excess") - 1e-6
+    return (x.join(y, (F.col("x.center") == F.col("y.center")) & (F.col("x.value") == F.col("y.value"))
+                   & (F.col("x.set_id") != F.col("y.set_id")) & enough)
+            .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
+            .distinct())
 
 
 def pairs_far_from_centers(members: DataFrame, stars: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
