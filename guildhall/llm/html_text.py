@@ -47,6 +47,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _HOLDERS = frozenset("ul ol dl table".split())
+#: Share of a whole from which the rest of it is an edge.
+NEARLY_ALL = 0.8
 
 
 class Node:
@@ -169,34 +171,53 @@ def _density(node: Node, page: float) -> float:
 def main_node(root: Node) -> list[Node]:
     """The nodes that hold the article, in page order."""
     _measure(root)
-    inside = [root]
-    marked, stack = [], [root]
-    while stack:  # what the page itself marks as its article limits the search
-        node = stack.pop()
-        if node.article and node.chars:
-            marked.append(node)
-        else:
-            stack.extend(c for c in reversed(node.children) if isinstance(c, Node) and not c.outside)
-    if marked:
-        inside = marked
-        if len(marked) == 1:
-            return marked
-    best = max((n for top in inside for n in _below(top)), key=lambda n: n.total)
+    best = _densest(root)
     threshold, up = best.density, best
     while up.parent is not None:
         up = up.parent
         threshold = min(threshold, up.density)
-    if marked:
-        return [n for n in marked if n.density >= threshold or best in _below(n)]
     found = [best]
     while (parent := found[0].parent) is not None:
         near = [c for c in parent.children if isinstance(c, Node) and not c.outside and c.chars]
-        belong = [i for i, c in enumerate(near) if c in found or c.name in HEADINGS or (
-            c.density >= threshold and 2 * c.link_chars < c.chars)]
+        belong = [i for i, c in enumerate(near) if c in found or _is_heading(c) or 2 * c.link_chars < c.chars and (
+            c.density >= threshold or c.name == "p" and parent is not root)]
         found = near[belong[0]:belong[-1] + 1]
         if len(found) < len(near):
             break
         found = [parent]
+    return _rounded(found)
+
+
+def _densest(root: Node) -> Node:
+    """The block with the greatest density sum, or the one below it that gives nearly all of it."""
+    best = max((n for n in _below(root) if _holds_blocks(n)), key=lambda n: n.total)
+    while inner := [c for c in best.children if isinstance(c, Node) and not c.outside
+                    and _holds_blocks(c) and c.total >= NEARLY_ALL * best.total > 0]:
+        best = inner[0]
+    return best
+
+
+def _holds_blocks(node: Node) -> bool:
+    return node.name != "p" and node.name not in HEADINGS and node.name not in INLINE
+
+
+def _is_heading(node: Node) -> bool:
+    """Whether all text of an element is one heading."""
+    while node.name not in HEADINGS:
+        inner = [c for c in node.children if isinstance(c, Node) and not c.outside and c.chars == node.chars]
+        if not inner:
+            return False
+        node = inner[0]
+    return True
+
+
+def _rounded(found: list[Node]) -> list[Node]:
+    """An element marked as article is taken whole, if nearly all of its text was found anyway."""
+    up = found[0].parent
+    while up is not None and not up.article:
+        up = up.parent
+    if up is not None and sum(n.chars for n in found) >= NEARLY_ALL * up.chars:
+        return [up]
     return found
 
 

@@ -109,6 +109,16 @@ def test_main_text(html, text):
     assert html_text.extract(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    (f"<h1 class='article-title'>Head</h1><p>{LONG}</p><p>{LONG}</p>", f"Head\n{LONG}\n{LONG}"),
+    (f"<div><h1 class='article-title'>Head</h1></div><div><p>{LONG}</p><p>{LONG}</p><p>End.</p></div>",
+     f"Head\n{LONG}\n{LONG}\nEnd."),
+    (f"<article><p>Read more.</p></article><div><p>{LONG} {LONG}</p></div>", f"{LONG} {LONG}"),
+])
+def test_marks_do_not_replace_the_densest_text(html, text):
+    assert html_text.extract(page(html)) == text
+
+
 def test_text_counts_equal_a_plain_count(spark):
     rows = ODD + texts(200) + ["a b\na b\n\na b", "l1 x\n l1 x\nl1 x", "#tag $ %% <p>|&*", "a b c d e a b c d e f"]
 
