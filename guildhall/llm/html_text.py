@@ -4,12 +4,16 @@ Every element of a page has a density: its characters per tag, lowered by the sh
 of them that are links.  The element whose children's densities sum to the most holds
 the article.  The lowest density on the way from it up to the page's body is the
 threshold that a neighbouring element needs to belong to the article as well.
+
+Elements named like page furniture (``class="comments"``) are left out, unless they hold
+so much of the text around them that they must be a wrapper of the article.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -29,7 +33,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is not markup, up to their end tag.
 RAW = frozenset("script style textarea title noscript iframe noembed noframes xmp template".split())
 #: Elements that never belong to an article.
-OUTSIDE = frozenset("nav header footer aside form button select menu dialog head svg canvas "
+OUTSIDE = frozenset("nav header footer aside button select menu dialog head svg canvas "
                     "object audio video map".split()) | RAW
 #: Elements inside a line of text; every other element starts a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd "
@@ -42,6 +46,11 @@ FURNITURE = frozenset("ad ads advert adverts advertisement advertising sponsor s
                       "popup modal newsletter subscribe signup login related recommended share "
                       "sharing social toolbar widget pagination pager complementary contentinfo search "
                       "alert dialog skip".split())
+#: What a character counts in elements that only such words name, that such words name among
+#: others, and that hold the page's headline or article, against one character around them.
+NAMED, PARTLY_NAMED, WRAPPER = 0.05, 0.35, 1.0
+#: Characters that an element which only such words name needs to count at all.
+LEAST_NAMED = 250
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that close an open one of the same group, when their own starts.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -53,18 +62,20 @@ NEARLY_ALL = 0.8
 
 class Node:
     __slots__ = ("name", "parent", "children", "outside", "chars", "tags", "link_chars",
-                 "link_tags", "density", "total", "article")
+                 "link_tags", "density", "total", "article", "names", "weight")
 
     def __init__(self, name: str, parent: Node | None, outside: bool = False, article: bool = False):
         self.name, self.parent, self.outside, self.article = name, parent, outside, article
+        self.names: frozenset[str] = frozenset()  # only of elements named like furniture
+        self.weight = WRAPPER
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def _labels(rest: str) -> tuple[bool, bool]:
-    """Whether a start tag's attributes name page furniture, and whether the article."""
-    words, hidden = set(), False
+def _labels(rest: str) -> tuple[bool, frozenset[str], bool]:
+    """Whether a start tag hides its element, the words that name it, and whether furniture alone does."""
+    words, hidden, only = set(), False, False
     for name, value in _ATTRIBUTE.findall(rest):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true":
@@ -72,8 +83,11 @@ def _labels(rest: str) -> tuple[bool, bool]:
         elif name == "style":
             hidden |= bool(re.search(r"display\s*:\s*none", value))
         else:
-            words.update(w.lower() for w in _WORDS.findall(value))
-    return hidden or bool(words & FURNITURE), bool(words & {"main", "article"})
+            for label in value.split():
+                found = {w.lower() for w in _WORDS.findall(label)}
+                only |= bool(found) and found <= FURNITURE
+                words |= found
+    return hidden, frozenset(words), only
 
 
 def parse(html: str) -> Node:
@@ -100,9 +114,14 @@ def parse(html: str) -> Node:
             continue
         if name not in INLINE:
             node = _close_implied(node, root, name)
-        furniture, article = _labels(tag["rest"]) if tag["rest"] else (False, False)
-        child = Node(name, node, name in OUTSIDE or furniture,
-                     name in ("article", "main") or article and not furniture)
+        hidden, names, only = _labels(tag["rest"]) if tag["rest"] else (False, frozenset(), False)
+        furniture = name == "form" or name != "h1" and not names.isdisjoint(FURNITURE)
+        child = Node(name, node, name in OUTSIDE or hidden,
+                     name in ("article", "main") or not furniture and not names.isdisjoint(("main", "article")))
+        if furniture:
+            child.names = names | {name}
+            child.weight = WRAPPER if name == "main" or name == "article" and not only else (
+                NAMED if only else PARTLY_NAMED)
         node.children.append(child)
         if name not in VOID and not tag[0].endswith("/>"):
             node = child
@@ -141,6 +160,7 @@ def _measure(root: Node) -> None:
         order.append(node)
         stack.extend(c for c in node.children if isinstance(c, Node) and not c.outside)
     for node in reversed(order):
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
         for child in node.children:
             if isinstance(child, str):
                 node.chars += len("".join(child.split()))
@@ -168,8 +188,50 @@ def _density(node: Node, page: float) -> float:
     return max(0.0, node.chars / tags * math.log(max(share, 1.0)) / math.log(max(base, 1.0) + 1.0))
 
 
+def _leave_out_furniture(root: Node) -> None:
+    """Put elements named like furniture outside, except wrappers of the article.
+
+    Each one is compared with the text around it, up to the next such element above.
+    """
+    within: dict[Node, list[Node]] = {root: []}
+    headlines, articles = Counter(), Counter()
+    stack = [(root, root)]
+    while stack:
+        node, around = stack.pop()
+        if node.names:
+            within[around].append(node)
+            within[node], around = [], node
+        elif node.name in ("h1", "main"):
+            headlines[around] += 1
+        elif node.name == "article":
+            articles[around] += 1
+        stack.extend((c, around) for c in reversed(node.children) if isinstance(c, Node) and not c.outside)
+    if len(within) == 1:
+        return
+    for named in within.values():
+        for node in named:
+            node.outside = True
+    plain = {}
+    for around, named in reversed(within.items()):  # innermost first
+        _measure(around)
+        plain[around] = around.chars - around.link_chars
+        counts = {}
+        for node in named:
+            headlines[around] += headlines[node]
+            articles[around] += articles[node]
+            weight = WRAPPER if headlines[node] or articles[node] == 1 else node.weight
+            counts[node] = weight * plain[node] if weight > NAMED or plain[node] >= LEAST_NAMED else 0
+        most = max(named, key=counts.get, default=None)
+        if most and counts[most] > plain[around]:
+            for node in named:
+                if node.names == most.names:  # an article can be cut into several alike
+                    node.outside = False
+                    plain[around] += plain[node]
+
+
 def main_node(root: Node) -> list[Node]:
     """The nodes that hold the article, in page order."""
+    _leave_out_furniture(root)
     _measure(root)
     best = _densest(root)
     threshold, up = best.density, best

@@ -119,6 +119,15 @@ def test_marks_do_not_replace_the_densest_text(html, text):
     assert html_text.extract(page(html)) == text
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='has-sidebar'", "main class='with-header'", "article class='post comments-open'", "form id=page"])
+def test_wrappers_of_the_article_are_kept_whatever_their_name(wrapper):
+    article = f"<h2>Head</h2><p>{LONG}</p><p>{LONG}</p><div class=share>Share this</div>"
+    html = (f"<{wrapper}>{article}</{wrapper.split()[0]}><div class=sidebar><p>{LONG}</p></div>"
+            f"<div class=comments><p>{LONG * 5}</p></div>")
+    assert html_text.extract(page(html)) == f"Head\n{LONG}\n{LONG}"
+
+
 def test_text_counts_equal_a_plain_count(spark):
     rows = ODD + texts(200) + ["a b\na b\n\na b", "l1 x\n l1 x\nl1 x", "#tag $ %% <p>|&*", "a b c d e a b c d e f"]
 
