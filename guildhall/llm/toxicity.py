@@ -21,9 +21,11 @@ from guildhall.llm.columns import arrow_column, as_bytes
 
 #: Words in a window.
 WINDOW = 8
-#: Ordinary words in both dictionaries, and how many standard deviations more often than
-#: by chance a word stands in toxic texts to enter the second one.
-ORDINARY_WORDS, LEAST_EXCESS = 12_000, 6.0
+#: Ordinary words in both dictionaries.
+ORDINARY_WORDS = 12_000
+#: To enter the second dictionary, a word's share of toxic texts must be so many times its
+#: share of ordinary ones, even if chance moved that ratio by so many standard deviations.
+LEAST_RATIO, DEVIATIONS = 1.5, 3.0
 #: Labelled documents to learn from, of each class; a bound on what the driver reads.
 MOST_LABELLED = 2_000
 #: Bytes saved in a window that count as a little and as much.
@@ -77,21 +79,23 @@ def train_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, by
     for kind, texts in ((True, toxic), (False, ordinary)):
         for text in set(texts):  # copies are no further evidence
             count[kind].update(set(text.lower().encode("utf-8", "surrogatepass").split()))
-    share = len(set(toxic)) / max(1, len(set(toxic)) + len(set(ordinary)))
+    smaller = math.log((len(set(ordinary)) + 1) / (len(set(toxic)) + 1)) - math.log(LEAST_RATIO)
 
     def excess(word: bytes) -> float:
-        expected = (count[True][word] + count[False][word] + 1) * share
-        return (count[True][word] - expected) / math.sqrt(max(expected, 1e-9))
+        marked, plain = count[True][word] + 1, count[False][word] + 1
+        return math.log(marked / plain) + smaller - DEVIATIONS * math.sqrt(1 / marked + 1 / plain)
 
     telling = sorted((excess(w), w) for w in count[True])
     common = sorted((-n, w) for w, n in count[False].items())[:ORDINARY_WORDS]
     first = b" ".join([b"", *(w for _, w in reversed(common)), b""])
-    return first, b" ".join([*(w for e, w in telling if e >= LEAST_EXCESS), b""])
+    return first, b" ".join([*(w for e, w in telling if e >= 0), b""])
 
 
-def train(texts: list[str], labels: list[int]) -> ToxicityModel:
+def train(texts: list[str], labels: list[int], drawn: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
     """Fit dictionaries and the weights of a logistic score.
 
+    ``drawn`` has the shares of all ordinary and of all toxic documents that the texts are
+    drawn from; scores are probabilities among all of them, not among the drawn ones.
     Without texts of both classes, every score is the share of toxic ones.
     """
     y = np.array(labels, float)
@@ -106,21 +110,27 @@ def train(texts: list[str], labels: list[int]) -> ToxicityModel:
         p = 1 / (1 + np.exp(-np.clip(z @ weights, -30, 30)))
         slope = (z * (p * (1 - p))[:, None]).T @ z + np.eye(6) * 0.01
         weights += np.linalg.solve(slope, z.T @ (y - p) - 0.01 * weights)
+    weights[0] += math.log(drawn[0] / drawn[1])
     return ToxicityModel(ordinary, toxic, means, scales, weights)
 
 
 def train_on(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
              label: str = "toxic", most: int = MOST_LABELLED) -> ToxicityModel:
-    """Train on at most ``most`` labelled documents of each class, picked by hash."""
+    """Train on at most ``most`` labelled documents of each class, picked by hash.
+
+    All labels are counted, so the bound does not change how likely a toxic text is.
+    """
     known = (labels.filter(F.col(label).isNotNull() & F.col(key).isNotNull())
              .groupBy(key).agg(F.max(label).cast("int").alias("_label")))
+    sizes = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
+    drawn = tuple(min(1.0, most / sizes.get(kind, 1)) for kind in (0, 1))
     order = F.xxhash64(key)
     picked = known.filter("_label = 1").orderBy(order, key).limit(most).union(
         known.filter("_label = 0").orderBy(order, key).limit(most))
     rows = docs.select(key, text).join(F.broadcast(picked), key).filter(F.col(text).isNotNull()).select(
         F.col(text).alias("text"), "_label").collect()
     rows.sort()
-    return train([r["text"] for r in rows], [r["_label"] for r in rows])
+    return train([r["text"] for r in rows], [r["_label"] for r in rows], drawn)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

@@ -176,6 +176,29 @@ def test_toxicity_on_held_out_texts(spark):
     assert sum(right) >= 0.95 * len(right)
 
 
+def test_toxicity_does_not_depend_on_how_many_texts_are_drawn(spark):
+    rng = random.Random(8)
+    rows, labels = [], []
+    for i, text in enumerate(texts(2000, 9)):
+        toxic = i % 10 == 0
+        marked = rng.random() < (0.6 if toxic else 0.1)
+        rows.append(f"{text} {i}" + " blockhead nitwit" * marked)  # made up for the test
+        labels.append((i, int(toxic)))
+    docs = frame(spark, rows, "doc_id long, text string, x string")
+    known = spark.createDataFrame(labels, "doc_id long, toxic int")
+    for most in (2000, 200):
+        model = toxicity.train_on(docs, known, most=most)
+        mean = docs.select(F.avg(toxicity.toxicity(F.col("text"), model))).first()[0]
+        assert abs(mean - 0.1) < 0.03
+
+
+def test_toxic_words_do_not_depend_on_the_share_of_toxic_texts():
+    ordinary = [f"{t} {i}" for i, t in enumerate(texts(1800, 3))]
+    toxic = [f"{t} {i}" + " nitwit" * (i % 5 == 0) for i, t in enumerate(texts(200, 4))]  # made up for the test
+    for drawn in (ordinary, ordinary[:200]):
+        assert toxicity.train_dictionaries(toxic, drawn)[1].split() == [b"nitwit"]
+
+
 def test_toxicity_without_labels(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     docs = frame(spark, ODD, "doc_id long, text string, x string")
