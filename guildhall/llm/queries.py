@@ -18,6 +18,8 @@ from guildhall.llm import (
     near_duplicates,
     ngram_model,
     packing,
+    phrases,
+    secrets,
     sharding,
     token_counts,
     toxicity,
@@ -133,3 +135,28 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
                                     vocabulary("word_bpe_49k.json"))
     return pieces.select(F.col("key").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def _span_list(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _count_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document holds secrets, and how many of each known format."""
+    spans = F.col("spans")
+    found = table(spark, tables, "documents").select("doc_id", secrets.find_secrets(F.col("text")).alias("spans"))
+    return found.select(
+        "doc_id",
+        *[_count_kind(spans, kind).alias(f"n_{kind}") for kind in secrets.FORMATS],
+        F.sha2(_span_list(F.filter(spans, lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
+        _span_list(spans).alias("spans"))
+
+
+def collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The firmest phrases of each language, to find names, terms and stock passages."""
+    return phrases.find_phrases(table(spark, tables, "documents"), "text", "lang")
