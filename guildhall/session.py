@@ -47,22 +47,15 @@ def build_session(
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not _configured_checkpoint_dir(spark):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
     return spark
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        return None
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or else set on the context.
 
     It must be storage that the driver and every executor reach.  A session on one
     machine (``local`` master) that has none gets a new private folder; on a cluster
@@ -73,10 +66,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="guildhall-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return root
+    return _configured_checkpoint_dir(spark)
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
