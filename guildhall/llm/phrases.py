@@ -1,9 +1,9 @@
 """Word phrases that occur together more often than their parts suggest.
 
 Counting every run of words in one table would shuffle mostly runs that occur once.  So texts are first mined shard by
-shard: each shard reports the words and word pairs that reach its share of the least count there.  A frequent phrase
-reaches that share in one shard at least, and so does every pair inside it.  The union of the reports, kept
-as a bitmap of fixed size, then tells which phrases can be frequent at all, and those are counted exactly over all texts.
+shard: each shard reports the phrases that reach its share of the least count there, and a frequent phrase reaches
+that share in one shard at least.  Longer phrases are mined where every pair of words inside them can be frequent.  The
+union of the reports is a bitmap of fixed size.  All phrases in it are then counted exactly over all texts.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,6 +65,13 @@ class Shard:
             out = mix(out[:-1] * _STEP + self.words[k:])
         return out
 
+    def places(self, n: int) -> np.ndarray:
+        """Whether the ``n`` words from each word on form a phrase."""
+        out = np.ones(len(self.words), bool)
+        for k in range(1, n):
+            out = out[:-1] & self.joined[k - 1:]
+        return out
+
     def text(self, first: int, n: int) -> str:
         words = (self.data[self.starts[i]:self.ends[i]].tobytes() for i in range(first, first + n))
         return b" ".join(words).lower().decode("utf-8", "surrogatepass")
@@ -96,32 +104,40 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
         yield shard()
 
 
-def mine_shards(texts: DataFrame, least: int, size: int) -> DataFrame:
-    """Slots of the words and word pairs that shards report, with how often they were seen there.
+def hold(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes fall into a slot of the bitmap that is set."""
+    slots = hashes & np.uint64(SLOTS - 1)
+    return (bitmap[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def mine_shards(texts: DataFrame, lengths: tuple[int, ...], least: int, size: int,
+                known: Broadcast | None = None) -> DataFrame:
+    """Hashes of the phrases that shards report, with how often they were seen there.
 
     ``texts`` has language and text, ``size`` bytes in all.  A shard that holds a share of the bytes reports what it
-    has at least that share of ``least`` times.
+    has at least that share of ``least`` times.  With ``known``, a bitmap that holds all frequent pairs, phrases with
+    any other pair are left out.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
             support = 1 if size >= least * SHARD else math.ceil(least * len(shard.data) / size)
-            found = np.concatenate([shard.words, shard.phrases(2)[shard.joined]])
-            hashes, counts = np.unique(found, return_counts=True)
-            often = counts >= support
-            hashes, counts = hashes[often].view(np.int64), counts[often].astype(np.int32)
-            for i in range(0, len(hashes), 100_000):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[i:i + 100_000]), pa.array(counts[i:i + 100_000])], ["hash", "seen"])
+            pairs = hold(known.value, shard.phrases(2)) if known else None
+            for n in lengths:
+                places = shard.places(n)
+                for k in range(n - 1 if known else 0):
+                    places &= pairs[k:k + len(places)]
+                hashes, counts = np.unique(shard.phrases(n)[places], return_counts=True)
+                often = counts >= support
+                hashes, counts = hashes[often].view(np.int64), counts[often].astype(np.int32)
+                for i in range(0, len(hashes), 100_000):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(hashes[i:i + 100_000]), pa.array(counts[i:i + 100_000])], ["hash", "seen"])
 
     return texts.mapInArrow(run, "hash long, seen int")
 
 
-def slots_of(hashes: np.ndarray) -> np.ndarray:
-    return hashes & np.uint64(SLOTS - 1)
-
-
 def candidate_bitmap(reports: DataFrame, least: int, size: int) -> np.ndarray:
-    """One bit for each slot that a possibly frequent word or pair falls into; ``SLOTS`` bits at any size.
+    """One bit for each slot that a possibly frequent phrase falls into; ``SLOTS`` bits at any size.
 
     In more than ``least`` shards the proportional support is one, so shards report everything and their sums are exact.
     Below that, every report makes a candidate.
@@ -130,40 +146,25 @@ def candidate_bitmap(reports: DataFrame, least: int, size: int) -> np.ndarray:
     slot = F.col("hash").bitwiseAND(SLOTS - 1)
     frequent = reports.groupBy("hash").agg(F.sum("seen").alias("seen")).filter(F.col("seen") >= needed)
     words = frequent.groupBy(F.shiftright(slot, 6).cast("int").alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toArrow()
+        F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toArrow()
     bitmap = np.zeros(SLOTS // 64, np.uint64)
     bitmap[words.column("at").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
     return bitmap
 
 
-def count_candidates(texts: DataFrame, bitmap: np.ndarray, least: int) -> DataFrame:
+def count_candidates(texts: DataFrame, candidates: Broadcast, least: int) -> DataFrame:
     """Exact counts of all phrases of up to ``LONGEST`` words that occur ``least`` times in their language.
 
     Columns: lang, phrase, words and a; the empty phrase (0 words) has the number of all words.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
-
-        def candidates(hashes: np.ndarray) -> np.ndarray:
-            slots = slots_of(hashes)
-            return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
-
         for shard in _shards(batches):
             rows = [(shard.languages[i], "", 0, int(n)) for i, n in enumerate(np.bincount(
                 shard.language, minlength=len(shard.languages))) if n]
-            pairs = shard.joined & candidates(shard.phrases(2)) if len(shard.words) > 1 else shard.joined
-            whole = candidates(shard.words)
             for n in range(1, LONGEST + 1):
-                if n == 2:
-                    whole = pairs
-                elif n > 2:
-                    whole = whole[:-1] & pairs[n - 2:]  # every pair inside is a candidate
-                at = np.flatnonzero(whole)
-                if not len(at):
-                    break
-                _, first, counts = np.unique(shard.phrases(n)[at], return_index=True, return_counts=True)
+                hashes = shard.phrases(n)
+                at = np.flatnonzero(shard.places(n) & hold(candidates.value, hashes))
+                _, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
                 rows += [(shard.languages[shard.language[i]], shard.text(i, n), n, int(c))
                          for i, c in zip(at[first], counts)]
             for i in range(0, len(rows), 20_000):
@@ -228,8 +229,10 @@ def find_phrases(docs: DataFrame, text: str, language: str, least: int = 30, top
     """
     texts = docs.select(F.col(language).cast("string").alias("lang"), F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    bitmap = candidate_bitmap(mine_shards(texts, least, size), least, size)
-    counts = count_candidates(texts, bitmap, least).checkpoint()
+    share = docs.sparkSession.sparkContext.broadcast
+    pairs = candidate_bitmap(mine_shards(texts, (1, 2), least, size), least, size)
+    longer = mine_shards(texts, tuple(range(3, LONGEST + 1)), least, size, share(pairs))
+    counts = count_candidates(texts, share(pairs | candidate_bitmap(longer, least, size)), least).checkpoint()
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = (score_phrases(counts).join(within_longer(counts, percent), ["lang", "phrase"], "left_anti")
               .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top))
