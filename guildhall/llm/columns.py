@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -17,6 +19,19 @@ def use_text_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
 
 
+def return_memory() -> None:
+    """Hand memory that a finished task used back to the system.
+
+    Workers wait for the next task with what they once took, so those of earlier steps would crowd out later ones.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    try:
+        ctypes.CDLL(None).malloc_trim(0)
+    except (AttributeError, OSError):  # other C libraries than glibc have no such call
+        pass
+
+
 def arrow_column(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str):
     """A column function over one text column.
 
@@ -28,6 +43,8 @@ def arrow_column(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: st
         one = make()
         for batch in batches:
             yield one(batch)
+        del one
+        return_memory()
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, returns)
