@@ -10,6 +10,8 @@ join, so a value held by millions of rows costs one partial count per task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,33 +100,28 @@ def check_unique_keys(db: Tables) -> DataFrame:
     return out
 
 
-def _parent_keys(db: Tables, target: str, target_col: str) -> DataFrame:
-    if target == "roles":
-        return db.spark.createDataFrame([(r,) for r in ROLE_IDS], "k bigint")
-    if target == "gift_catalogue":
-        return db.spark.createDataFrame([(g,) for g in GIFT_LABELS], "k string")
-    return db.table(target).select(F.col(target_col).alias("k"))
-
-
 def check_foreign_keys(db: Tables) -> DataFrame:
     """Reference values that point at nothing, for all declared references.
 
-    Each reference counts its values first (map-side combined), then keeps
-    the counted values missing from the parent through an anti-join, so
-    the shuffle carries one row per distinct value instead of per row.
+    Each table is read once: its references become (parent, column, value) rows, counted before any shuffle.
+    The keys of all parents are stacked in the same way, so one join finds what is missing.  It is an outer
+    join, since Spark would repeat an anti-join, and with it the scans of all parents, for every table.
     """
-    out = None
-    for table, col, target, target_col in REFERENCES:
-        counted = (_rows(db, table).filter(F.col(col).isNotNull())
-                   .groupBy(F.col(col).alias("k")).agg(F.count(F.lit(1)).alias("rows")))
-        parent = _parent_keys(db, target, target_col)
-        if target in ("roles", "gift_catalogue"):
-            parent = F.broadcast(parent)
-        part = (counted.join(parent.distinct(), "k", "left_anti")
-                .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                        F.col("k").cast("string").alias("value"), "rows"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    counts, keys = [], []
+    for table in dict.fromkeys(table for table, *_ in REFERENCES):
+        values = F.array(*[
+            F.struct(F.lit(target).alias("parent"), F.lit(column).alias("column_name"),
+                     F.col(column).cast("string").alias("value")) for t, column, target, _ in REFERENCES if t == table])
+        counts.append(_rows(db, table).select(F.lit(table).alias("table_name"), F.explode(values).alias("_"))
+                      .select("table_name", "_.*").filter("value IS NOT NULL")
+                      .groupBy("table_name", "column_name", "value", "parent").agg(F.count(F.lit(1)).alias("rows")))
+    for target, key in {target: key for _, _, target, key in REFERENCES}.items():
+        labels = {"roles": ROLE_IDS, "gift_catalogue": GIFT_LABELS}.get(target)
+        rows = db.table(target).select(key) if labels is None else db.spark.createDataFrame([(v,) for v in labels], [key])
+        keys.append(rows.select(F.lit(target).alias("parent"), F.col(key).cast("string").alias("value")))
+    known = reduce(DataFrame.unionByName, keys).distinct().withColumn("known", F.lit(True))
+    missing = reduce(DataFrame.unionByName, counts).join(known, ["parent", "value"], "left").filter("known IS NULL")
+    return missing.select("table_name", "column_name", "value", "rows")
 
 
 def check_predicates(db: Tables) -> DataFrame:

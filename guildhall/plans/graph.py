@@ -6,7 +6,7 @@ direction; self-loops, repeats and direction do not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from guildhall.session import checkpoint_root
@@ -68,6 +68,43 @@ FROM p
 """
 
 
+def server_suggestions(db: Tables, top: int = 10) -> DataFrame:
+    """For each user, the servers they could join that most of their friends are in.
+
+    The join has one row for each friend of a user and server of that friend.  Counts are combined
+    before they are shuffled, and a very popular friend's share of the join is split by adaptive execution.
+    Each task sorts out all but the first ``top`` of a user before ranks are given.
+    """
+    pairs = friend_pairs(db)
+    friends = pairs.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("friend")).unionByName(
+        pairs.select(F.col("user_b").alias("user_id"), F.col("user_a").alias("friend")))
+    members = db.memberships.select("user_id", "server_id").distinct()
+    places = members.select(F.col("user_id").alias("friend"), "server_id")
+    users = db.users.select("user_id", F.coalesce("verified", F.lit(True)).alias("verified"))
+    servers = db.servers.select(
+        "server_id", F.coalesce(F.col("security_level") == "Level 2", F.lit(False)).alias("guarded"))
+    counted = (friends.join(users.select("user_id"), "user_id", "left_semi").join(places, "friend")
+               .groupBy("user_id", "server_id").agg(F.count(F.lit(1)).alias("friends")))
+    open_to = (counted.join(members, ["user_id", "server_id"], "left_anti").join(users, "user_id")
+               .join(servers, "server_id").filter(F.col("verified") | ~F.col("guarded")))
+    order = Window.partitionBy("user_id").orderBy(F.desc("friends"), "server_id")
+    return (open_to.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+            .select("user_id", "rank", "server_id", "friends"))
+
+
+SERVER_SUGGESTIONS_SQL = """
+WITH f AS (SELECT user_1_id AS u, user_2_id AS v FROM friendships WHERE user_1_id <> user_2_id
+           UNION SELECT user_2_id, user_1_id FROM friendships WHERE user_1_id <> user_2_id),
+c AS (SELECT f.u AS user_id, m.server_id, count(DISTINCT f.v) AS friends
+      FROM f JOIN memberships m ON m.user_id = f.v GROUP BY 1, 2),
+r AS (SELECT c.*, row_number() OVER (PARTITION BY c.user_id ORDER BY friends DESC, c.server_id) AS rank
+      FROM c JOIN users USING (user_id) JOIN servers USING (server_id)
+      WHERE NOT coalesce(NOT verified AND security_level = 'Level 2', false)
+        AND NOT EXISTS (SELECT 1 FROM memberships m WHERE m.user_id = c.user_id AND m.server_id = c.server_id))
+SELECT user_id, CAST(rank AS INTEGER) AS rank, server_id, friends FROM r WHERE rank <= 10
+"""
+
+
 def friend_components(db: Tables) -> DataFrame:
     """Connected groups: each user with the smallest user_id of their component.
 

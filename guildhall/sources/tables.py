@@ -77,6 +77,13 @@ def published_tables(spark: SparkSession, root: str, store: str) -> Tables:
     return Tables(spark, root, {name: versions.read(name, v) for name, v in newest.items()})
 
 
+def stored_table(spark: SparkSession, store: str, name: str) -> DataFrame | None:
+    """The newest published version of one table, or None if no job has published it."""
+    versions = VersionedStore(spark, store)
+    newest = max((v for v in versions.versions() if name in versions.tables_in(v)), default=None)
+    return None if newest is None else versions.read(name, newest)
+
+
 def seed_roles(spark: SparkSession) -> DataFrame:
     """The three seeded roles (id, name, permissions).  Fixed size: safe to broadcast."""
     schema = T.StructType([

@@ -25,8 +25,8 @@ from guildhall.plans import commands as M
 from guildhall.plans import ledger as LG
 from guildhall.session import work_dir
 from guildhall.sources.snapshots import VersionedStore
-from guildhall.sources.tables import Tables, published_tables
-from guildhall.streaming.micro_batches import CommandLog, Step, run_batches, table_stream
+from guildhall.sources.tables import Tables, published_tables, stored_table
+from guildhall.streaming.micro_batches import CommandLog, Step, run_batches, settings, table_stream
 
 #: Columns of what the command streams add to the stored tables.
 ADDED = {
@@ -41,6 +41,12 @@ ADDED = {
     "flagged": "message_id bigint",
     "quarantine": "seq bigint, kind string",
 }
+#: Keeps the keys of a stream's state on disk and checkpoints what changed in them.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 FRIEND_OUTCOMES = "seq bigint, user_1_id bigint, user_2_id bigint, outcome string"
 DELETE_OUTCOMES = ("seq bigint, message_id bigint, deleter_id bigint, server_id bigint, "
                    "author_id bigint, outcome string")
@@ -73,32 +79,44 @@ def admission_labels(spark: SparkSession, root: str, source: str, out: str,
 
 
 def land_posts(spark: SparkSession, root: str, source: str, out: str,
-               max_files: int | None = None, now: dt.datetime = ingest.DEFAULT_NOW) -> DataFrame:
+               max_files: int | None = None, now: dt.datetime = ingest.DEFAULT_NOW,
+               store: str | None = None) -> DataFrame:
     """Land posts as they arrive; a redelivery in a later micro-batch adds nothing.
 
-    Redeliveries are dropped by ``dropDuplicates`` on message_id, whose keys
-    live in the streaming state store (checkpointed, restored on restart);
-    each micro-batch then gets the same rules as the batch load.
+    Redeliveries are dropped by ``dropDuplicates`` on message_id.  Its keys live in RocksDB on
+    local disks, and checkpoints hold their changes only, so neither memory nor
+    checkpoints grow with all posts ever seen.  Each micro-batch then gets the same rules as the batch load.
+    With ``store``, posts that are stored there already are left out, and the accepted ones are added to its table ``posts``.
     """
-    db = Tables(spark, root)
+    db = published_tables(spark, root, store) if store else Tables(spark, root)
+    held = stored_table(spark, store, "posts") if store else None
     posts = table_stream(spark, source, "posts", max_files).dropDuplicates(["message_id"])
     checkpoint, versions = _paths(out)
-    store = VersionedStore(spark, versions)
-    accepted_cols = [c for c in ingest.POST_COLUMNS if c != "outcome"]
+    log = VersionedStore(spark, versions)
+    columns = [c for c in ingest.POST_COLUMNS if c != "outcome"]
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if store.is_complete(batch_id + 1):
+        if log.is_complete(batch_id + 1):
             return
-        path = f"{store.version_path(batch_id + 1)}/outcomes"
-        ingest.post_messages(db, now, posts=batch).write.mode("overwrite").parquet(path)
-        landed = spark.read.parquet(path)
-        store.publish(batch_id + 1, {
-            "accepted": landed.filter(F.col("outcome") == "ok").select(*accepted_cols),
-            "quarantine": landed.filter(F.col("outcome") != "ok")})
-
-    run_batches(posts, checkpoint, step)
-    paths = [f"{store.version_path(version)}/outcomes" for version in store.versions()]
-    return spark.read.parquet(*paths) if paths else spark.createDataFrame([], _post_schema())
+        if held is not None:
+            batch = batch.join(held.select("message_id"), "message_id", "left_anti")
+        landed = log.write(batch_id + 1, {"outcomes": ingest.post_messages(db, now, posts=batch)})["outcomes"]
+        log.publish(batch_id + 1, {"posts": landed.filter("outcome = 'ok'").select(*columns),
+                                   "quarantine": landed.filter("outcome <> 'ok'")})
+
+    with settings(spark, STATE_ON_DISK):
+        run_batches(posts, checkpoint, step)
+    paths = [log.version_path(version) for version in log.versions()]
+    if store and paths:
+        # A post counts as new until the store has it, so publishing again after a stop adds none twice.
+        new = spark.read.parquet(*[f"{path}/posts" for path in paths])
+        if held is not None:
+            new = held.unionByName(new.join(held.select("message_id"), "message_id", "left_anti"))
+        stored = VersionedStore(spark, store)
+        stored.publish((stored.latest() or 0) + 1, {"posts": new})
+    if not paths:
+        return spark.createDataFrame([], _post_schema())
+    return spark.read.parquet(*[f"{path}/outcomes" for path in paths])
 
 
 def _post_schema() -> str:
@@ -232,8 +250,9 @@ def stream_admission(spark: SparkSession, root: str) -> DataFrame:
     return admission_labels(spark, root, root, work_dir(spark, "stream_admission"))
 
 
-def stream_posts(spark: SparkSession, root: str) -> DataFrame:
-    return land_posts(spark, root, root, work_dir(spark, "stream_posts"))
+def stream_posts(spark: SparkSession, root: str, now: dt.datetime = ingest.DEFAULT_NOW,
+                 store: str | None = None) -> DataFrame:
+    return land_posts(spark, root, root, work_dir(spark, "stream_posts"), now=now, store=store)
 
 
 def stream_friendships(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ def test_load_quarantines_and_publishes(spark, odd_dir):
     base = out.inputFiles()[0].split("/v000001/")[0]
     store = VersionedStore(spark, base)
     assert store.latest() == 1
-    accepted = store.read("accepted").count()
+    accepted = store.read("users").count()
     rejected = store.read("quarantine").count()
     assert accepted + rejected == out.count()
     assert rejected == out.filter("outcome <> 'ok'").count() > 0

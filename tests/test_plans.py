@@ -56,3 +56,9 @@ def test_top_k_is_limited_before_the_shuffle(small_db):
 def test_role_lookup_is_broadcast(small_db):
     plan = _plan(R.user_servers(small_db))
     assert "BroadcastHashJoin" in plan
+
+
+def test_references_read_each_table_once(small_db):
+    plan = _plan(C.check_foreign_keys(small_db))
+    for table in ("users", "servers", "memberships", "gift_sends"):
+        assert plan.count(f"{table}.parquet") == 1, table

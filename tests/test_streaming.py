@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from guildhall.plans import command_stream, ingest
 from guildhall.plans import commands as M
 from guildhall.plans import ledger as LG
+from guildhall.sources.tables import published_tables
 from guildhall.streaming import jobs as S
 from guildhall.streaming import micro_batches
 
@@ -113,3 +114,17 @@ def test_many_batches_are_compacted_and_repeats_change_nothing(spark, odd_db, od
     assert any(step.whole for step in log.steps())
     log.apply(odd_db.requests, 5, S.ADDED, lambda requests, steps: pytest.fail("applied again"))
     _same_rows(S.tables_after(spark, odd_dir, out).audit_logs, M.delete_messages(odd_db).tables["audit_logs"])
+
+
+def test_stored_posts_arriving_again_add_nothing(spark, odd_dir, tmp_path):
+    """A restarted stream goes on, and a new one leaves out what the store has."""
+    landing = str(tmp_path / "posts")
+    _split(odd_dir, landing, "posts", 3)
+    store = str(tmp_path / "store")
+    first = S.land_posts(spark, odd_dir, landing, str(tmp_path / "one"), max_files=1, store=store)
+    landed = first.filter("outcome = 'ok'").count()
+    assert published_tables(spark, odd_dir, store).posts.count() == landed > 0
+    S.land_posts(spark, odd_dir, landing, str(tmp_path / "one"), max_files=1, store=store)
+    again = S.land_posts(spark, odd_dir, landing, str(tmp_path / "two"), store=store)
+    assert again.filter("outcome = 'ok'").count() == 0
+    assert published_tables(spark, odd_dir, store).posts.count() == landed
