@@ -37,7 +37,8 @@ ADDED = {
                    "deleted_by_id bigint, server_id bigint"),
     "transfers": "transfer_id bigint, sender_id bigint, receiver_id bigint, amount_sent decimal(8,2)",
     "gift_sends": "gift_id bigint, sender_id bigint, receiver_id bigint, gift_type string",
-    "closing": "source string, ref_id bigint, user_id bigint, balance_cents bigint",
+    "closing": "source string, ref_id bigint, user_id bigint, balance_cents bigint, seq bigint",
+    "first_seqs": "kind string, seq bigint",
     "flagged": "message_id bigint",
     "quarantine": "seq bigint, kind string",
 }
@@ -133,10 +134,35 @@ def _as_left(db: Tables, log: CommandLog, steps: list[Step], *names: str) -> Tab
         .unionByName(log.rows(name, ADDED[name], steps)) for name in names})
 
 
+def _newest(changes: DataFrame) -> DataFrame:
+    """The last change of every balance row."""
+    last = F.max_by(F.struct("user_id", "balance_cents", "seq"), "seq").alias("_")
+    return changes.groupBy("source", "ref_id").agg(last).select("source", "ref_id", "_.*")
+
+
+def _first_seqs(requests: DataFrame) -> DataFrame:
+    """The first seq of each kind, from which new rows take their ids."""
+    return requests.groupBy("kind").agg(F.min("seq").alias("seq"))
+
+
+COMPACT = {"closing": _newest, "first_seqs": _first_seqs}
+
+
+def _changed_balances(replay: LG.Replay) -> DataFrame:
+    """Balance rows that requests touched or opened, with the seq of the last one."""
+    touched = replay.legs.groupBy("source", "ref_id").agg(F.max("seq").alias("seq"))
+    return replay.closing.join(touched, ["source", "ref_id"]).select("source", "ref_id", "user_id", "balance_cents", "seq")
+
+
+def _closing(db: Tables, log: CommandLog, steps: list[Step]) -> DataFrame:
+    """Every balance row as ``steps`` left it."""
+    changed = _newest(log.rows("closing", ADDED["closing"], steps)).drop("seq")
+    stored = L.balance_rows(db.balances).select("source", "ref_id", "user_id", F.col("init_cents").alias("balance_cents"))
+    return stored.join(changed, ["source", "ref_id"], "left_anti").unionByName(changed)
+
+
 def _balance_rows(db: Tables, log: CommandLog, steps: list[Step]) -> DataFrame:
-    if not steps:
-        return L.balance_rows(db.balances)
-    return log.rows("closing", ADDED["closing"], [steps[-1]]).select(
+    return _closing(db, log, steps).select(
         "source", "ref_id", "user_id", F.col("balance_cents").alias("init_cents"),
         F.lit(L.NO_SEQ).cast("long").alias("opened_at"))
 
@@ -147,7 +173,7 @@ def _run(spark: SparkSession, root: str, source: str, out: str, max_files: int |
     """Apply the requests of ``kinds`` (default: all) as they arrive; returns their outcomes.
 
     ``decide(db, seen, log, steps)`` gets the stored tables twice: with the requests to
-    apply, and with all requests up to them, from which new rows take their ids.
+    apply, and with the first requests of each kind so far, from which new rows take their ids.
     """
     db = Tables(spark, root)
     reqs = table_stream(spark, source, "requests", max_files)
@@ -159,9 +185,10 @@ def _run(spark: SparkSession, root: str, source: str, out: str, max_files: int |
 
     def step(batch: DataFrame, batch_id: int) -> None:
         def tables(requests: DataFrame, steps: list[Step]) -> dict[str, DataFrame]:
-            seen = log.rows("requests", ADDED["requests"], steps).unionByName(requests)
-            return decide(db.replace(requests=requests), db.replace(requests=seen), log, steps)
-        log.apply(batch, batch_id, schemas, tables, snapshots=("closing",))
+            first = _first_seqs(requests).checkpoint()
+            seen = log.rows("first_seqs", ADDED["first_seqs"], steps).unionByName(first)
+            return {"first_seqs": first, **decide(db.replace(requests=requests), db.replace(requests=seen), log, steps)}
+        log.apply(batch, batch_id, schemas, tables, COMPACT)
 
     run_batches(reqs, checkpoint, step)
     return log.rows("outcomes", outcomes)
@@ -194,7 +221,7 @@ def ledger_stream(spark: SparkSession, root: str, source: str, out: str,
     def decide(db, seen, log, steps):
         replay = LG.run_replay(db, rows=_balance_rows(db, log, steps))
         replay.outcomes = replay.outcomes.checkpoint()
-        return {"outcomes": LG.ledger_outcomes(replay), "closing": replay.closing,
+        return {"outcomes": LG.ledger_outcomes(replay), "closing": _changed_balances(replay),
                 **LG.new_log_rows(seen, replay.outcomes)}
 
     return _run(spark, root, source, out, max_files, LG.LEDGER_KINDS, LEDGER_OUTCOMES, decide)
@@ -206,7 +233,7 @@ def request_stream(spark: SparkSession, root: str, source: str, out: str,
     def decide(db, seen, log, steps):
         outcomes, accepted, friends, replay, deletes, unknown = command_stream.classify_all(
             _as_left(db, log, steps, "memberships", "friendships"), rows=_balance_rows(db, log, steps))
-        return {"outcomes": outcomes, "closing": replay.closing,
+        return {"outcomes": outcomes, "closing": _changed_balances(replay),
                 "memberships": accepted.select("user_id", "server_id", "role_id"),
                 "friendships": M.new_edges(seen, friends),
                 "audit_logs": M.audit_rows(seen, deletes), "flagged": M.flagged_posts(deletes),
@@ -227,9 +254,8 @@ def tables_after(spark: SparkSession, root: str, out: str) -> Tables:
     after = _as_left(db, log, steps, *sorted(
         held & {"memberships", "friendships", "audit_logs", "transfers", "gift_sends"}))
     if "closing" in held:
-        seen = db.replace(requests=log.rows("requests", ADDED["requests"], steps))
-        closing = log.rows("closing", ADDED["closing"], [steps[-1]])
-        after = after.replace(balances=LG.balance_table(seen, closing))
+        seen = db.replace(requests=log.rows("first_seqs", ADDED["first_seqs"], steps))
+        after = after.replace(balances=LG.balance_table(seen, _closing(db, log, steps)))
     if "flagged" in held:
         after = after.replace(posts=M.flag_posts(db.posts, log.rows("flagged", ADDED["flagged"], steps)))
     return after

@@ -104,16 +104,39 @@ def test_stream_requests_equals_batch(spark, odd_db, odd_dir, tmp_path):
             _same_rows(after.table(name), table)
 
 
-def test_many_batches_are_compacted_and_repeats_change_nothing(spark, odd_db, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(micro_batches, "COMPACT_EVERY", 2)
+def test_merged_batches_and_repeats_change_nothing(spark, odd_db, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(micro_batches, "MERGE", 2)
     dest, out = str(tmp_path / "landing"), str(tmp_path / "out")
     _split(odd_dir, dest, "requests", 5, order="seq")
     os.link(f"{dest}/requests-00003.parquet", f"{dest}/requests-00009.parquet")
-    S.delete_stream(spark, odd_dir, dest, out, max_files=1)
+    S.ledger_stream(spark, odd_dir, dest, out, max_files=1)
     log = micro_batches.CommandLog(spark, f"{out}/versions")
-    assert any(step.whole for step in log.steps())
-    log.apply(odd_db.requests, 5, S.ADDED, lambda requests, steps: pytest.fail("applied again"))
-    _same_rows(S.tables_after(spark, odd_dir, out).audit_logs, M.delete_messages(odd_db).tables["audit_logs"])
+    assert any(step.tier for step in log.steps())
+    log.apply(odd_db.requests, 5, S.ADDED, lambda requests, steps: pytest.fail("applied again"), {})
+    after = S.tables_after(spark, odd_dir, out)
+    for name, table in LG.new_tables(odd_db, LG.run_replay(odd_db)).items():
+        _same_rows(after.table(name), table)
+
+
+def test_rows_written_grow_with_the_logarithm_of_batches(spark, tmp_path, monkeypatch):
+    """Each batch has one request; a late one goes back to the parts of a merged version."""
+    monkeypatch.setattr(micro_batches, "MERGE", 3)
+    log = micro_batches.CommandLog(spark, str(tmp_path / "log"))
+    schemas = {"requests": "seq long", "sums": "seq long, total long"}
+
+    def decide(requests, steps):
+        known = log.rows("requests", "seq long", steps).count()
+        return {"sums": requests.select("seq", F.lit(known).cast("long").alias("total"))}
+
+    written = 0
+    for batch in range(27):
+        log.apply(spark.range(batch * 10, batch * 10 + 1).toDF("seq"), batch, schemas, decide, {})
+        written += log.store.read("requests", batch + 1).count()
+        assert len(log.steps()) <= 2 * 4
+    assert written <= 27 * 4
+    log.apply(spark.range(205, 206).toDF("seq"), 27, schemas, decide, {})
+    assert log.store.read("arrived", 28).count() < 27
+    assert sorted(r.seq for r in log.rows("requests", "seq long").collect()) == sorted([205, *range(0, 270, 10)])
 
 
 def test_stored_posts_arriving_again_add_nothing(spark, odd_dir, tmp_path):
