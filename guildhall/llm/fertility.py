@@ -118,9 +118,11 @@ def judge_fertility(docs: DataFrame, text: str, language: str, vocabulary: str,
     carried = F.struct(*(carry or [docs[c] for c in docs.columns]))
     measured = docs.select(carried.alias("document"), docs[language].alias("language"),
                            fertility(docs[text], vocabulary).alias("fertility"))
-    measured.write.mode("overwrite").parquet(at)
-    measured = spark.read.parquet(at)
-    bands = fertility_bands(measured, "language", "fertility")
+    measured.write.mode("overwrite").parquet(f"{at}/measured")
+    measured = spark.read.parquet(f"{at}/measured")
+    # Read from a file, the bands have a known size, by which Spark decides whether to broadcast them.
+    fertility_bands(measured, "language", "fertility").write.mode("overwrite").parquet(f"{at}/bands")
+    bands = spark.read.parquet(f"{at}/bands")
     joined = measured.join(bands, measured["language"].eqNullSafe(bands["band_language"]), "left")
     return joined.select("document", "fertility",
                          within_bands(F.col("fertility"), F.col("bands")).alias("natural"))

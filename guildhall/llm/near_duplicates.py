@@ -304,9 +304,7 @@ def drop_duplicates(docs: DataFrame, key: str, text: str, at: str, words: int =
     grouped = group_duplicates(docs, key, text, at, words, percent)
     grouped.write.mode("overwrite").parquet(f"{at}/groups")
     grouped = docs.sparkSession.read.parquet(f"{at}/groups")
-    surplus = grouped.filter("key <> component_id").select(F.col("key").alias(key)).distinct()
-    repeated = (grouped.groupBy("key").count().filter("count > 1 AND key IS NOT NULL")
-                .select(F.col("key").alias(key)))
-    docs = docs.join(surplus, key, "left_anti")
-    once = docs.join(repeated, key, "left_semi").dropDuplicates([key])
-    return docs.join(repeated, key, "left_anti").unionByName(once)
+    first = grouped.filter("key = component_id").select(F.col("key").alias(key)).distinct()
+    # The join leaves the rows of a key together, so dropping its copies moves no text again.
+    once = docs.join(first, key, "left_semi").dropDuplicates([key])
+    return once.unionByName(docs.filter(F.col(key).isNull()))

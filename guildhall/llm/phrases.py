@@ -116,7 +116,7 @@ def mine_shards(texts: DataFrame, lengths: tuple[int, ...], least: int, size: in
 
     ``texts`` has language and text, ``size`` bytes in all.  A shard that holds a share of the bytes reports what it
     has at least that share of ``least`` times.  With ``known``, a bitmap that holds all frequent pairs, phrases with
-    any other pair are left out.
+    any other pair are left out, and single words are reported as frequent where they lie in such a pair.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
@@ -126,7 +126,13 @@ def mine_shards(texts: DataFrame, lengths: tuple[int, ...], least: int, size: in
                 places = shard.places(n)
                 for k in range(n - 1 if known else 0):
                     places &= pairs[k:k + len(places)]
+                if n == 1 and known:
+                    paired = np.flatnonzero(shard.joined & pairs)
+                    places[:] = False
+                    places[paired] = places[paired + 1] = True
                 hashes, counts = np.unique(shard.phrases(n)[places], return_counts=True)
+                if n == 1:
+                    counts[:] = least
                 often = counts >= support
                 hashes, counts = hashes[often].view(np.int64), counts[often].astype(np.int32)
                 for i in range(0, len(hashes), 100_000):
@@ -230,8 +236,8 @@ def find_phrases(docs: DataFrame, text: str, language: str, least: int = 30, top
     texts = docs.select(F.col(language).cast("string").alias("lang"), F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     share = docs.sparkSession.sparkContext.broadcast
-    pairs = candidate_bitmap(mine_shards(texts, (1, 2), least, size), least, size)
-    longer = mine_shards(texts, tuple(range(3, LONGEST + 1)), least, size, share(pairs))
+    pairs = candidate_bitmap(mine_shards(texts, (2,), least, size), least, size)
+    longer = mine_shards(texts, (1, *range(3, LONGEST + 1)), least, size, share(pairs))
     counts = count_candidates(texts, share(pairs | candidate_bitmap(longer, least, size)), least).checkpoint()
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = (score_phrases(counts).join(within_longer(counts, percent), ["lang", "phrase"], "left_anti")
