@@ -263,9 +263,9 @@ def check_predicates(spark: SparkSession, root: str, store: str | None = None) -
 
 def quality_report(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Run all checks once, write each check's violations and the quarantine, then count."""
-    store = VersionedStore(spark, work_dir(spark, "quality_report"))
-    written = store.write(1, C.run_checks(_db(spark, root, store)))
-    store.publish(1, {"quarantine": C.quarantine_rows(written)})
+    versions = VersionedStore(spark, work_dir(spark, "quality_report"))
+    written = versions.write(1, C.run_checks(_db(spark, root, store)))
+    versions.publish(1, {"quarantine": C.quarantine_rows(written)})
     return C.violation_counts(written)
 
 
@@ -419,10 +419,11 @@ def ledger_rounds(spark: SparkSession, root: str, store: str | None = None) -> D
 
 def apply_requests(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     result = command_stream.apply_requests(_db(spark, root, store))
-    store = VersionedStore(spark, work_dir(spark, "apply_requests"))
-    store.publish(1, {"outcomes": result.outcomes, "quarantine": result.quarantine,
-                      **result.tables}, note=f"ledger_rounds={result.ledger_rounds}")
-    return store.read("outcomes", 1)
+    versions = VersionedStore(spark, store or work_dir(spark, "apply_requests"))
+    version = (versions.latest() or 0) + 1
+    versions.publish(version, {"outcomes": result.outcomes, "quarantine": result.quarantine,
+                               **result.tables}, note=f"ledger_rounds={result.ledger_rounds}")
+    return versions.read("outcomes", version)
 
 
 # -- layout and SQL ---------------------------------------------------------------------
