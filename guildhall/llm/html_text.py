@@ -5,8 +5,9 @@ of them that are links.  The element whose children's densities sum to the most
 the article.  The lowest density on the way from it up to the page's body is the
 threshold that a neighbouring element needs to belong to the article as well.
 
-Elements named like page furniture (``class="comments"``) are left out, unless they hold
-so much of the text around them that they must be a wrapper of the article.
+Elements named like page furniture (``class="banner"``) are left out, unless they hold
+so much of the text around them that they must be a wrapper of the article.  Those named as
+adverts, menus, consent notices or comments alone must hold the page's headline or article.
 """
 
 from __future__ import annotations
@@ -15,18 +16,22 @@ import math
 import re
 from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 
 from guildhall.llm.columns import arrow_column
 
+#: Attributes of a tag.  A quote opens a value only right after an equals sign.
+_REST = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))*+"
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?:!|\?)[^>]*>?|"
-    r"<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)/?>",
-    re.DOTALL)
-_ATTRIBUTE = re.compile(r"(class|id|role|itemprop|hidden|aria-hidden|style)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+>?|"
+    rf"<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>{_REST})>?", re.DOTALL)
+_ATTRIBUTE = re.compile(r"([^\s/>=]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]*+)))?")
 _WORDS = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]*")
+#: How a line begins that only says who owns the page.
+_OWNER = re.compile(r"\s*(?:©|\(c\)|copyright\s+(?:©|\(c\)|by\b|\d{4}))", re.I)
 
 #: Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -35,34 +40,68 @@ RAW = frozenset("script style textarea title noscript iframe noembed noframes xm
 #: Elements that never belong to an article.
 OUTSIDE = frozenset("nav header footer aside button select menu dialog head svg canvas "
                     "object audio video map".split()) | RAW
-#: Elements inside a line of text; every other element starts a new block.
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd "
-                   "label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u "
-                   "var wbr".split())
+#: Elements that start a new block of text; every other element lies inside a line.
+BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog dir div dl dt "
+                   "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li "
+                   "listing main menu nav ol optgroup option p plaintext pre search section summary table "
+                   "tbody td tfoot th thead tr ul xmp".split())
 #: Words in a class, id or role that name page furniture.
-FURNITURE = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo "
-                      "banner nav navigation navbar menu breadcrumb breadcrumbs sidebar footer masthead "
-                      "header comment comments discussion respond disqus cookie cookies consent notice gdpr "
-                      "popup modal newsletter subscribe signup login related recommended share "
-                      "sharing social toolbar widget pagination pager complementary contentinfo search "
-                      "alert dialog skip".split())
+FURNITURE = frozenset("sponsor sponsored promo banner sidebar footer masthead header notice popup modal toolbar "
+                      "widget complementary contentinfo search alert dialog".split())
+#: Such words for what is never an article, unless it holds the page's headline or article.
+NEVER = frozenset("ad ads advert adverts advertisement advertising nav navigation navbar menu breadcrumb "
+                  "breadcrumbs comment comments discussion respond disqus cookie cookies consent gdpr "
+                  "newsletter subscribe signup login related recommended share sharing social pagination "
+                  "pager skip".split())
 #: What a character counts in elements that only such words name, that such words name among
 #: others, and that hold the page's headline or article, against one character around them.
-NAMED, PARTLY_NAMED, WRAPPER = 0.05, 0.35, 1.0
-#: Characters that an element which only such words name needs to count at all.
-LEAST_NAMED = 250
+NAMED, PARTLY_NAMED, WRAPPER = 0.2, 0.35, 1.0
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Elements that close an open one of the same group, when their own starts.
-CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
-          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-_HOLDERS = frozenset("ul ol dl table".split())
+#: Open elements that end when one of these starts.
+CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",),
+          "td": ("td", "th"), "th": ("td", "th"), "option": ("option",),
+          "thead": ("tr",), "tbody": ("tr", "thead"), "tfoot": ("tr", "tbody")}
+#: Elements whose end tags reach only up to the list or table around them.
+_ITEMS = frozenset("li dt dd".split())
+_CELLS = frozenset("table caption thead tbody tfoot tr td th".split())
+_LISTS = frozenset("ul ol dl menu dir".split())
 #: Share of a whole from which the rest of it is an edge.
 NEARLY_ALL = 0.8
 
 
+class Scopes(NamedTuple):
+    """Open elements by name, as far up as an end tag of each kind may reach.
+
+    They tell at once whether a tag closes anything, so that no tag searches the elements above it in vain.
+    """
+
+    line: dict[str, int]
+    items: dict[str, int]
+    blocks: dict[str, int]
+    cells: dict[str, int]
+
+    def below(self, name: str) -> Scopes:
+        """The scopes for what an element of this name holds."""
+        if name == "table":
+            return Scopes({}, {}, {}, {})
+        if name in ("td", "th", "caption"):
+            return Scopes({}, {}, {}, self.cells)
+        if name in _LISTS:
+            return Scopes({}, {}, self.blocks, self.cells)
+        return self._replace(line={}) if name in BLOCKS else self
+
+    def of(self, name: str) -> dict[str, int]:
+        """Where elements of this name are counted."""
+        if name in _ITEMS:
+            return self.items
+        if name in _CELLS:
+            return self.cells
+        return self.blocks if name in BLOCKS else self.line
+
+
 class Node:
-    __slots__ = ("name", "parent", "children", "outside", "chars", "tags", "link_chars",
-                 "link_tags", "density", "total", "article", "names", "weight")
+    __slots__ = ("name", "parent", "children", "outside", "chars", "tags", "link_chars", "link_tags",
+                 "density", "total", "article", "names", "weight", "scopes", "wraps", "owner")
 
     def __init__(self, name: str, parent: Node | None, outside: bool = False, article: bool = False):
         self.name, self.parent, self.outside, self.article = name, parent, outside, article
@@ -71,27 +110,33 @@ class Node:
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
-
-
-def _labels(rest: str) -> tuple[bool, frozenset[str], bool]:
-    """Whether a start tag hides its element, the words that name it, and whether furniture alone does."""
-    words, hidden, only = set(), False, False
-    for name, value in _ATTRIBUTE.findall(rest):
-        name, value = name.lower(), value.strip("\"'")
-        if name == "hidden" or name == "aria-hidden" and value == "true":
+        self.scopes = parent.scopes.below(name) if parent else Scopes({}, {}, {}, {})
+        self.wraps = name in BLOCKS  # whether it is or holds a block
+        self.owner = False  # whether it holds a line that says who owns the page
+
+
+def _labels(rest: str) -> tuple[bool, bool, frozenset[str], float]:
+    """What a start tag says: whether it ends itself or hides its element, the words that name
+    the element, and what a character in it counts by them."""
+    words, hidden, weight, end = set(), False, PARTLY_NAMED, 0
+    for found in _ATTRIBUTE.finditer(rest):
+        name, value = found[1].lower(), found[2] or found[3] or found[4] or ""
+        end = found.end() if found[4] else 0
+        if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
             hidden = True
         elif name == "style":
-            hidden |= bool(re.search(r"display\s*:\s*none", value))
-        else:
+            hidden |= bool(re.search(r"display\s*:\s*none", value, re.I))
+        elif name in ("class", "id", "role", "itemprop"):
             for label in value.split():
-                found = {w.lower() for w in _WORDS.findall(label)}
-                only |= bool(found) and found <= FURNITURE
-                words |= found
-    return hidden, frozenset(words), only
+                named = {w.lower() for w in _WORDS.findall(label)}
+                if named and named <= FURNITURE | NEVER:
+                    weight = min(weight, NAMED if named <= FURNITURE else 0)
+                words |= named
+    return rest.endswith("/") and end < len(rest), hidden, frozenset(words), weight
 
 
 def parse(html: str) -> Node:
-    """Element tree of a page; unclosed and stray tags never hide text."""
+    """Element tree of a page, in time that grows with its length; unclosed and stray tags never hide text."""
     root = Node("body", None)
     node, at = root, 0
     while tag := _TAG.search(html, at):
@@ -102,53 +147,43 @@ def parse(html: str) -> Node:
         if not name or name in ("html", "body"):
             continue
         if tag["close"]:
-            up = node
-            while up is not root and up.name != name:
-                up = up.parent
-            if up is not root and (name not in INLINE or _reaches(node, up)):
-                node = up.parent
+            node = _close(node, name)
             continue
         if name in RAW:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.I).search(html, at)
+            end = re.compile(rf"</{re.escape(name)}(?=[\s/>]|\Z)[^>]*+>?", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        if name not in INLINE:
-            node = _close_implied(node, root, name)
-        hidden, names, only = _labels(tag["rest"]) if tag["rest"] else (False, frozenset(), False)
-        furniture = name == "form" or name != "h1" and not names.isdisjoint(FURNITURE)
+        if name in BLOCKS:  # an open paragraph ends, and so do its inline elements
+            for open_name in ("p", *CLOSES.get(name, ())):
+                node = _close(node, open_name)
+        ends, hidden, names, weight = _labels(tag["rest"]) if tag["rest"] else (False, False, frozenset(), 0)
+        furniture = name == "form" or name != "h1" and not names.isdisjoint(FURNITURE | NEVER)
         child = Node(name, node, name in OUTSIDE or hidden,
                      name in ("article", "main") or not furniture and not names.isdisjoint(("main", "article")))
         if furniture:
             child.names = names | {name}
-            child.weight = WRAPPER if name == "main" or name == "article" and not only else (
-                NAMED if only else PARTLY_NAMED)
+            child.weight = WRAPPER if name == "main" or name == "article" and weight == PARTLY_NAMED else (
+                weight if names else PARTLY_NAMED)
         node.children.append(child)
-        if name not in VOID and not tag[0].endswith("/>"):
+        if name not in VOID and not ends:
             node = child
+            open_names = child.scopes.of(name)
+            open_names[name] = open_names.get(name, 0) + 1
     if at < len(html):
         node.children.append(unescape(html[at:]))
     return root
 
 
-def _reaches(node: Node, up: Node) -> bool:
-    """An inline end tag closes its element only where no block was opened since."""
-    while node is not up:
-        if node.name not in INLINE:
-            return False
+def _close(node: Node, name: str) -> Node:
+    """Where text goes after the end of the nearest open element of this name, if there is one in reach."""
+    reach = node.scopes.of(name)
+    while reach.get(name):
+        open_names = node.scopes.of(node.name)
+        open_names[node.name] -= 1
+        found = node.name == name and open_names is reach
         node = node.parent
-    return True
-
-
-def _close_implied(node: Node, root: Node, name: str) -> Node:
-    """Where a new block goes: an open paragraph ends, and so do its inline elements."""
-    closes = CLOSES.get(name, ())
-    up = node
-    while up is not root:
-        if up.name == "p" or up.name in closes:
-            return up.parent
-        if up.name not in INLINE and not closes or up.name in _HOLDERS:
+        if found:
             break
-        up = up.parent
     return node
 
 
@@ -162,9 +197,13 @@ def _measure(root: Node) -> None:
     for node in reversed(order):
         node.chars = node.tags = node.link_chars = node.link_tags = 0
         for child in node.children:
-            if isinstance(child, str):
+            if isinstance(child, str) and _OWNER.match(child):
+                node.owner = True
+            elif isinstance(child, str):
                 node.chars += len("".join(child.split()))
             elif not child.outside:
+                node.owner |= child.owner
+                node.wraps |= child.wraps
                 node.chars += child.chars
                 node.tags += child.tags + 1
                 node.link_chars += child.link_chars
@@ -219,8 +258,7 @@ def _leave_out_furniture(root: Node) -> None:
         for node in named:
             headlines[around] += headlines[node]
             articles[around] += articles[node]
-            weight = WRAPPER if headlines[node] or articles[node] == 1 else node.weight
-            counts[node] = weight * plain[node] if weight > NAMED or plain[node] >= LEAST_NAMED else 0
+            counts[node] = plain[node] * (WRAPPER if headlines[node] or articles[node] == 1 else node.weight)
         most = max(named, key=counts.get, default=None)
         if most and counts[most] > plain[around]:
             for node in named:
@@ -244,7 +282,8 @@ def main_node(root: Node) -> list[Node]:
         belong = [i for i, c in enumerate(near) if c in found or _is_heading(c) or 2 * c.link_chars < c.chars and (
             c.density >= threshold or c.name == "p" and parent is not root)]
         found = near[belong[0]:belong[-1] + 1]
-        if len(found) < len(near):
+        if len(found) < len(near) or parent.parent is None and any(
+                isinstance(c, Node) and not c.outside and c.owner and not c.chars for c in parent.children):
             break
         found = [parent]
     return _rounded(found)
@@ -260,7 +299,7 @@ def _densest(root: Node) -> Node:
 
 
 def _holds_blocks(node: Node) -> bool:
-    return node.name != "p" and node.name not in HEADINGS and node.name not in INLINE
+    return node.wraps and node.name != "p" and node.name not in HEADINGS
 
 
 def _is_heading(node: Node) -> bool:
@@ -313,7 +352,7 @@ def blocks(node: Node) -> list[str]:
         elif item.name == "br":
             line.append(" ")
         elif not item.outside:
-            block = item.name not in INLINE
+            block = item.name in BLOCKS
             if block:
                 end()
                 stack.append(None)

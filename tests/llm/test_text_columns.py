@@ -1,8 +1,10 @@
 """Column operators on small made-up texts: token counts, URLs, pages, text counts, toxicity."""
 
+import math
 import os
 import random
 import re
+import time
 import zlib
 
 import pytest
@@ -128,6 +130,73 @@ def test_wrappers_of_the_article_are_kept_whatever_their_name(wrapper):
     assert html_text.extract(page(html)) == f"Head\n{LONG}\n{LONG}"
 
 
+@pytest.mark.parametrize("body, text", [
+    (f"<div class='widget'><p>{LONG}</p></div>", LONG),
+    (f"<div class='banner'><p>{LONG}</p></div><div>&copy; 2026 The owner</div>", LONG),
+    (f"<div class='cookie-banner'><p>{LONG * 9}</p></div><div class=box><p>{LONG}</p></div>", LONG),
+    (f"<article><p class=\"a\"\">{LONG}</p><p>More.</p></article>", f"{LONG}\nMore."),
+    (f"<article><p title=don't>{LONG}</p><p>Two.</p><p>It's three.</p></article>", f"{LONG}\nTwo.\nIt's three."),
+    (f"<article><p title='a > b'>{LONG} <button>Buy</button> <x-y>and</x-y> on</p></article>", f"{LONG} and on"),
+    (f"<article><table><tr><td>1<td>2<tr><td>3</table><p>{LONG}</article>", f"1\n2\n3\n{LONG}"),
+    ("<article></article><nav>Home</nav>", ""),
+])
+def test_short_articles_and_careless_markup(body, text):
+    assert html_text.extract(page(body)) == text
+
+
+@pytest.mark.parametrize("html", [
+    "<div>" * 40_000 + "</p></b></span>" * 40_000 + "end", "<b>" + "<div>" * 40_000 + "</b>" * 40_000 + "end",
+    "<i>" * 40_000 + "<hr>end" * 40_000, "<ul>" + "<div>" * 40_000 + "<li>end</li>" * 40_000, "<a b='" * 100_000])
+def test_hostile_pages_take_linear_time(html):
+    began = time.process_time()
+    html_text.extract(html)
+    assert time.process_time() - began < 20  # searching all open elements for each tag takes minutes
+
+
+def test_the_densest_element_has_the_greatest_sum_over_its_children():
+    rng = random.Random(2)
+
+    def some(depth):
+        name = rng.choice(["div", "section", "p", "a"]) if depth else "p"
+        inner = "".join(some(depth - 1) for _ in range(rng.randint(1, 3))) if name in ("div", "section") else LONG[
+            :rng.randint(1, 80)]
+        return f"<{name}>{inner}</{name}>"
+
+    def measure(node):
+        """Characters, tags, characters in links and links below an element, counted anew for each."""
+        sums = [0, 0, 0, 0]
+        for child in node.children:
+            if isinstance(child, str):
+                sums[0] += len(child.replace(" ", ""))
+            else:
+                below = measure(child)
+                sums = [a + b + c for a, b, c in zip(sums, below, (0, 1, 0, child.name == "a"))]
+        if node.name == "a":
+            sums[2] = sums[0]
+        return sums
+
+    def density(node, page_share):
+        chars, tags, link_chars, links = measure(node)
+        if not chars:
+            return 0
+        ratio = chars / max(link_chars, 1) * max(tags, 1) / max(links, 1)
+        base = math.log(chars / max(chars - link_chars, 1) * link_chars + page_share * chars + math.e)
+        return max(0, chars / max(tags, 1) * math.log(max(ratio, 1)) / math.log(max(base, 1) + 1))
+
+    for _ in range(100):
+        root = html_text.parse("".join(some(3) for _ in range(3)))
+        html_text._measure(root)
+        chars, _, link_chars, _ = measure(root)
+        every = [n for n in html_text._below(root)]
+        for node in every:
+            total = sum(density(c, link_chars / chars) if not isinstance(c, str) else len(c.strip())
+                        for c in node.children)
+            assert node.total == pytest.approx(total)
+        best = html_text._densest(root)
+        most = max(n.total for n in every if n.name in ("body", "div", "section"))
+        assert best.total >= html_text.NEARLY_ALL ** 4 * most
+
+
 def test_text_counts_equal_a_plain_count(spark):
     rows = ODD + texts(200) + ["a b\na b\n\na b", "l1 x\n l1 x\nl1 x", "#tag $ %% <p>|&*", "a b c d e a b c d e f"]
 
