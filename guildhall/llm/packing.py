@@ -134,19 +134,22 @@ class WordTokens:
         if word[-1:] in (b".", b",") and word[-2:-1].isalnum():  # always tokens of their own
             return self.memo[word[:-1]] + self.memo[word[-1:]]
         text = word.decode("utf-8", "replace")
-        if "<|" in text and any(s in text for s in self.special):
+        if any(s in text for s in self.special) or not text.isascii() and "Cn" in map(unicodedata.category, text):
+            # Special tokens, as written; and characters that newer versions of Unicode may have made letters.
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         else:
-            if not text.isascii():  # letter by letter: a final sigma stays a plain one
-                text = "".join(map(str.lower, unicodedata.normalize("NFC", text)))
+            # Letters are composed before they are lower-cased, one by one: a final sigma stays a plain one.
+            text = text.lower() if text.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", text)))
             ends = text + self.END if text.isalpha() else "".join(
                 p + self.END for p in self.pieces.findall(text))
             ids = self.encoder.encode_ordinary(ends)
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: str | None) -> np.ndarray:
-        words = as_bytes(text).lower().split()
-        return np.frombuffer(b"".join(map(self.memo.__getitem__, words)), "<u4")
+        data = as_bytes(text)
+        if data.isascii() and b"<|" not in data:
+            data = data.lower()  # fewer different words to remember
+        return np.frombuffer(b"".join(map(self.memo.__getitem__, data.split())), "<u4")
 
 
 def byte_letters() -> dict[int, str]:
