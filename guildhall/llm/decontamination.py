@@ -3,30 +3,36 @@
 An item with room for k edits is cut into k + 1 pieces: however the edits fall, one
 piece stays whole.  One automaton finds all pieces of all items in a text.  Around each
 hit, Myers' bit-parallel algorithm measures the edit distance to the whole item.
+
+Short items have no room for edits: they are found exactly, as whole words.  Null and
+empty texts hold nothing, and items without a word are held by nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from guildhall.llm.columns import arrow_column
 
-#: Edits allowed for each character of an item, and the shortest item looked for.
-EDIT_SHARE, LEAST_CHARS = 0.06, 40
-#: Characters of benchmark text that one scan of the documents looks for.
-BLOCK_CHARS = 32 << 20
+#: Edits allowed for each character of an item, and the shortest item that may be edited at all.
+EDIT_SHARE, LEAST_EDITED = 0.06, 40
+#: Characters of benchmark text that one scan of the documents looks for; they take about 230 MB in each task.
+BLOCK_CHARS = 4 << 20
 
 _SPACES = str.maketrans({c: " " for c in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"})
 
 
 class Item(NamedTuple):
-    key: int
+    key: object
     text: str
     edits: int
 
@@ -37,8 +43,9 @@ def plain(text: str | None) -> str:
 
 
 def make_item(key, text: str | None, share: float = EDIT_SHARE) -> Item | None:
+    """What to look for, or nothing if the text has no word."""
     text = plain(text)
-    return Item(key, text, int(len(text) * share)) if len(text) >= LEAST_CHARS else None
+    return Item(key, text, int(len(text) * share) if len(text) >= LEAST_EDITED else 0) if text else None
 
 
 def pieces(item: Item) -> Iterator[tuple[int, str]]:
@@ -73,13 +80,9 @@ class ItemFinder:
 
     def __init__(self, items: list[Item]):
         self.items = items
-        self.masks = []
+        self.masks = lru_cache(10_000)(self._masks)
         found: dict[str, list[tuple[int, int]]] = {}
         for n, item in enumerate(items):
-            masks: dict[str, int] = {}
-            for i, letter in enumerate(item.text):
-                masks[letter] = masks.get(letter, 0) | 1 << i
-            self.masks.append(masks)
             for start, piece in pieces(item):
                 found.setdefault(piece, []).append((n, start))
         self.pieces = ahocorasick.Automaton()
@@ -87,7 +90,14 @@ class ItemFinder:
             self.pieces.add_word(piece, (len(piece), places))
         self.pieces.make_automaton()
 
-    def find(self, text: str | None) -> list[tuple[int, int]]:
+    def _masks(self, n: int) -> dict[str, int]:
+        """Where each letter stands in an item, as bits."""
+        masks: dict[str, int] = {}
+        for i, letter in enumerate(self.items[n].text):
+            masks[letter] = masks.get(letter, 0) | 1 << i
+        return masks
+
+    def find(self, text: str | None) -> list[tuple[object, int]]:
         """Key and least edit distance of each item that the text holds."""
         text = plain(text)
         best: dict[int, int] = {}
@@ -96,6 +106,10 @@ class ItemFinder:
             for n, start in places:
                 item = self.items[n]
                 first = end + 1 - length - start
+                if not item.edits:
+                    if text[first - 1:first] in ("", " ") and text[end + 1:end + 2] in ("", " "):
+                        best[n] = 0
+                    continue
                 # Hits on one copy lie within its edits of each other, so a few windows do.
                 window = first // (item.edits + 1)
                 if best.get(n) == 0 or (n, window) in tried:
@@ -103,14 +117,14 @@ class ItemFinder:
                 tried.add((n, window))
                 low = window * (item.edits + 1) - item.edits
                 part = text[max(0, low):low + len(item.text) + 3 * item.edits + 1]
-                distance = best_distance(item.text, self.masks[n], part)
+                distance = best_distance(item.text, self.masks(n), part)
                 if distance <= item.edits:
                     best[n] = min(distance, best.get(n, distance))
         return [(self.items[n].key, distance) for n, distance in sorted(best.items())]
 
 
 def item_blocks(benchmark: DataFrame, key: str, text: str) -> Iterator[list[Item]]:
-    """All items long enough to look for, in blocks of bounded size."""
+    """All items, in blocks of bounded size; rows that repeat count once."""
     chars = benchmark.agg(F.sum(F.length(text))).first()[0] or 0
     n = chars // BLOCK_CHARS + 1
     for block in range(n):
@@ -119,9 +133,9 @@ def item_blocks(benchmark: DataFrame, key: str, text: str) -> Iterator[list[Item
         yield sorted((i for i in items if i), key=lambda i: (i.key is None, i.key, i.text))
 
 
-def found_items(text: Column, items: list[Item]) -> Column:
+def found_items(text: Column, items: list[Item], key: DataType) -> Column:
     """Array of (item, distance) for the items that a text holds; empty for null texts."""
-    kind = pa.list_(pa.struct([("item", pa.int64()), ("distance", pa.int64())]))
+    kind = pa.list_(pa.struct([("item", to_arrow_type(key)), ("distance", pa.int64())]))
 
     def make():
         find = ItemFinder(items).find
@@ -131,15 +145,19 @@ def found_items(text: Column, items: list[Item]) -> Column:
             return pa.array(rows, kind)
         return run
 
-    return arrow_column(make, "array<struct<item: long, distance: long>>")(text)
+    return arrow_column(make, f"array<struct<item: {key.simpleString()}, distance: long>>")(text)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str, text: str, item_key: str,
                item_text: str) -> DataFrame:
-    """One row for each document and item found in it: key, item and distance."""
-    found = None
+    """One row for each document and item found in it: key, item and distance.
+
+    Rows of documents that repeat give their finds again.  Items of different text under one
+    key, or under none, are looked for separately.
+    """
+    kind, found = benchmark.schema[item_key].dataType, None
     for items in item_blocks(benchmark, item_key, item_text):
-        rows = docs.select(F.col(key).alias("key"), found_items(F.col(text), items).alias("found"))
+        rows = docs.select(F.col(key).alias("key"), found_items(F.col(text), items, kind).alias("found"))
         rows = rows.select("key", F.inline("found"))
         found = rows if found is None else found.union(rows)
     return found
@@ -147,7 +165,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str, text: str, item_
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str, item_key: str,
                   item_text: str) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
+    """The documents that hold no benchmark item, with all their columns.
+
+    Documents without text stay, and so do repeated rows.  A benchmark whose items are single
+    common words would empty the collection, so leave such items out of it.
+    """
+    kind = benchmark.schema[item_key].dataType
     for items in item_blocks(benchmark, item_key, item_text):
-        docs = docs.filter(F.size(found_items(F.col(text), items)) == 0)
+        docs = docs.filter(F.size(found_items(F.col(text), items, kind)) == 0)
     return docs

@@ -111,6 +111,24 @@ def test_leaks_equal_a_search_of_every_place(spark):
     assert {r["doc"] for r in clean.collect()} == set(range(len(docs))) - {d for d, _ in want}
 
 
+def test_short_items_are_found_exactly_as_whole_words(spark):
+    benchmark = spark.createDataFrame(
+        [("a", "Who was first?"), ("b", "42"), ("c", "!?"), (None, "no key"), ("e", None), ("a", "Who was first?"),
+         ("f", "Just below forty characters, all told")], "item string, text string")
+    docs = spark.createDataFrame(
+        [(1, "So, who was FIRST - you?"), (2, "who was firstly"), (3, "142 420 4 2"), (4, "it is 42."), (5, None), (6, ""),
+         (7, "has no key"), (8, "just below forty characters all tol"), (9, "just below forty characters all told"),
+         (9, "just below forty characters all told")], "doc long, text string").withColumn("item", F.lit("other"))
+    found = decontamination.find_leaks(docs, benchmark, "doc", "text", "item", "text").collect()
+    assert sorted((r["key"], r["item"] or "", r["distance"]) for r in found) == [
+        (1, "a", 0), (4, "b", 0), (7, "", 0), (9, "f", 0), (9, "f", 0)]
+    clean = decontamination.without_leaks(docs, benchmark, "text", "item", "text")
+    assert clean.columns == docs.columns and sorted(r["doc"] for r in clean.collect()) == [2, 3, 5, 6, 8]
+    for some, items in ((docs.limit(0), benchmark), (docs, benchmark.limit(0))):
+        assert decontamination.find_leaks(some, items, "doc", "text", "item", "text").count() == 0
+        assert decontamination.without_leaks(some, items, "text", "item", "text").count() == some.count()
+
+
 def brute_pair_model(train):
     texts = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for t in train]
     pairs = Counter(p for w in texts for p in zip(["<s>", *w], [*w, "</s>"]))
@@ -181,6 +199,16 @@ def test_shards_are_even_and_move_little(spark, tmp_path):
     assert sharding.shard_records(docs.limit(0), "id", "text", 3, str(tmp_path / "none")).count() == 0
 
 
+def test_token_ids_equal_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens = packing.WordTokens(path)
+    rng = random.Random(4)
+    letters = "aAbHsSΣσİßé\u0301\u0331\u0308\u0344.,'<|>5 \U0001f306\U00010eeb日"
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 12))) for _ in range(5000)]
+    for text in ["<|ENDOFTEXT|>", "<|endoftext|>", "One<|endoftext|>TWO, <|EndOfText|>.", "<|startoftext|><|", *texts]:
+        assert list(tokens(text)) == tokens.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_packing_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(3)
