@@ -1,27 +1,33 @@
 """Interpolated modified Kneser-Ney model of word pairs over a whole corpus.
 
-Spark counts the pairs of each range of word hashes in one task.  The counts are kept
-as sorted arrays of hashes in files on shared storage.  Workers that score texts
-map those files into memory and read only the pages that their words need.
+Spark counts the pairs of each range of hashes in one task.  Pairs lie in the range of their
+first word, except those of the most frequent first words, which are spread over all ranges.
+The counts are kept as sorted arrays of hashes in files on shared storage.  Workers that score
+texts map those files into memory and read only the pages that their words need.
 """
 
 from __future__ import annotations
 
+import mmap
 import os
+import sys
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.llm.columns import arrow_column
 from guildhall.llm.words import WordHasher, mix, slices
+from guildhall.sources.snapshots import filesystem
 
 #: Bytes of text for each range of word hashes, which one task counts.
 RANGE_BYTES = 12 << 20
+#: First words whose pairs are spread at most, and ranges whose files a worker maps at once.
+MOST_FREQUENT, MOST_MAPPED = 10_000, 10_000
 #: Tokens counted at once in a task before they are sent on.
 FLUSH = 2_000_000
 #: Stand for the start and the end of a text.
@@ -41,14 +47,15 @@ class Model(NamedTuple):
     word_discounts: np.ndarray
     #: Words found after 1, 2 and at least 3 different words.
     spread: np.ndarray
+    #: The most frequent first words, by hash.
+    frequent: np.ndarray
 
 
-def mounted(path: str) -> str:
+def mounted(spark: SparkSession, path: str) -> str:
     """The file-system path of a folder that driver and executors share."""
-    bare = path.removeprefix("file://").removeprefix("file:")
-    if ":" in bare.split("/")[0]:
+    if filesystem(spark, path)[0].getUri().getScheme() != "file":
         raise ValueError(f"the model's files need a mounted shared folder, not {path}")
-    return bare
+    return path.removeprefix("file://").removeprefix("file:")
 
 
 def ranges_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
@@ -56,10 +63,11 @@ def ranges_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return ((hashes >> np.uint64(40)) * np.uint64(ranges) >> np.uint64(24)).astype(np.int64)
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One number for each word pair, in the same range as its first word."""
-    high = first >> np.uint64(40) << np.uint64(40)
-    return high | mix(first * np.uint64(0x9E3779B97F4A7C15) + second) >> np.uint64(24)
+def pair_keys(first: np.ndarray, second: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """One number for each word pair, in the same range as its first word if that is not frequent."""
+    both = mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
+    own = first >> np.uint64(40) << np.uint64(40) | both >> np.uint64(24)
+    return np.where(np.isin(first, frequent), both, own)
 
 
 def sentences(texts: pa.Array, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,21 +106,55 @@ def _column(rows: pa.Table, name: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
 
 
+def _map_frequent(share: float):
+    """Words before another that make up at least ``share`` of the tokens counted at once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        held: list[np.ndarray] = []
+
+        def flush() -> pa.RecordBatch:
+            words, n = np.unique(np.concatenate(held), return_counts=True)
+            most = n >= share * n.sum()
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(words[most].view(np.int64)), pa.array(n[most])], ["word", "n"])
+
+        for batch in batches:
+            for part in slices(batch.column(0)):
+                held.append(sentences(part, hasher)[0])
+                if sum(map(len, held)) >= FLUSH:
+                    yield flush()
+        if held:
+            yield flush()
+    return run
+
+
+def frequent_words(texts: DataFrame, text: str, most: int) -> np.ndarray:
+    """Up to ``most`` first words; all that make up two ``most``-ths of all tokens are among them.
+
+    Such a word is reported for more than one ``most``-th of all tokens, as it misses less than that where it
+    is rarer; and no more than ``most`` words can be.
+    """
+    found = texts.select(text).mapInArrow(_map_frequent(1 / most), "word long, n long").groupBy("word")
+    rows = found.agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()
+    return np.sort(np.array([row["word"] for row in rows], np.int64).view(np.uint64))
+
+
 def _save(at: str, name: str, part: int, **arrays: np.ndarray) -> None:
     """Write arrays under their final names only when complete; a rerun writes them again."""
     os.makedirs(at, exist_ok=True)
     for kind, values in arrays.items():
         draft = f"{at}/.{uuid.uuid4().hex}"
         with open(draft, "wb") as file:
-            np.save(file, values)
-        os.replace(draft, f"{at}/{name}-{part}-{kind}.npy")
+            file.write(values.tobytes())
+        os.replace(draft, f"{at}/{name}-{part}-{kind}")
 
 
 _PAIRS = "part long, first binary, lengths binary, second binary, n binary"
 _WORDS = "part long, word binary, n binary, after binary, ones binary, twos binary, more binary, tally binary"
 
 
-def _map_pairs(ranges: int):
+def _map_pairs(ranges: int, frequent: np.ndarray):
     names = ["part", "first", "lengths", "second", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +164,9 @@ def _map_pairs(ranges: int):
         def flush() -> pa.RecordBatch:
             first, second, n = _count_pairs(*(np.concatenate(c) for c in zip(*held)))
             held.clear()
-            parts = ranges_of(first, ranges)
+            parts = ranges_of(pair_keys(first, second, frequent), ranges)
+            order = np.argsort(parts, kind="stable")
+            first, second, n, parts = first[order], second[order], n[order], parts[order]
             cuts = np.append(_runs(parts), len(parts))
             rows = []
             for a, b in zip(cuts[:-1], cuts[1:]):
@@ -147,12 +191,12 @@ def _tally(counts: np.ndarray) -> np.ndarray:
     return np.array([(counts == k).sum() for k in (1, 2, 3, 4)], np.int64)
 
 
-def _reduce_pairs(at: str, ranges: int):
+def _reduce_pairs(at: str, ranges: int, frequent: np.ndarray):
     def run(rows: pa.Table) -> pa.Table:
         part = rows["part"][0].as_py()
         first = np.repeat(_column(rows, "first", "<u8"), _column(rows, "lengths", "<u4"))
         first, second, n = _count_pairs(first, _column(rows, "second", "<u8"), _column(rows, "n", "<u4"))
-        keys = pair_keys(first, second)
+        keys = pair_keys(first, second, frequent)
         order = np.argsort(keys)
         _save(at, "pairs", part, keys=keys[order], counts=n[order].astype("<f4"))
         tally = _tally(n)
@@ -171,7 +215,8 @@ def _reduce_pairs(at: str, ranges: int):
         parts = ranges_of(words, ranges)
         cuts = np.append(_runs(parts), len(parts))
         out = [(int(parts[a]), words[a:b].tobytes(), *(c[a:b].tobytes() for c in columns),
-                (tally if not a else tally * 0).tobytes()) for a, b in zip(cuts[:-1], cuts[1:])]
+                b"") for a, b in zip(cuts[:-1], cuts[1:])]
+        out.append((part, *[b""] * 6, tally.tobytes()))  # so that every range has a file of words, too
         return pa.table([pa.array(c) for c in zip(*out)],
                         ["part", "word", "n", "after", "ones", "twos", "more", "tally"])
     return run
@@ -211,31 +256,46 @@ def train(texts: DataFrame, text: str, at: str) -> Model:
 
     Null texts count as empty, and an empty one is the pair of start and end.
     """
-    at = mounted(at)
+    spark = texts.sparkSession
+    at = mounted(spark, at)
     size, n_texts = texts.agg(F.sum(F.octet_length(text)), F.count("*")).first()
     ranges = (size or 0) // RANGE_BYTES + 1
-    pairs = texts.select(text).mapInArrow(_map_pairs(ranges), _PAIRS)
-    words = pairs.groupBy("part").applyInArrow(_reduce_pairs(at, ranges), _WORDS)
+    frequent = frequent_words(texts, text, min(ranges, MOST_FREQUENT))
+    pairs = texts.select(text).mapInArrow(_map_pairs(ranges, frequent), _PAIRS)
+    # A row without pairs gives every range a file, so that a missing one is an error.
+    none = spark.range(ranges).select(F.col("id").alias("part"), *[F.lit(b"").alias(c) for c in pairs.columns[1:]])
+    words = pairs.union(none).groupBy("part").applyInArrow(_reduce_pairs(at, ranges, frequent), _WORDS)
     schema = ", ".join(f"s{i} long" for i in range(12))
     sums = words.groupBy("part").applyInArrow(_reduce_words(at), schema)
     row = sums.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in sums.columns)).first()
     tokens, known, pairs_found, one, two, three, four, more, *tally = row
     return Model(at, ranges, n_texts, tokens, known, pairs_found, discounts(np.array(tally)),
-                 discounts(np.array([one, two, three, four])), np.array([one, two, more]))
+                 discounts(np.array([one, two, three, four])), np.array([one, two, more]), frequent)
+
+
+def mapped(path: str, kind: str) -> np.ndarray:
+    """A file's numbers, read from it where they are used; no file stays open."""
+    with open(path, "rb") as file:
+        if not os.fstat(file.fileno()).st_size:
+            return np.zeros(0, kind)
+        untracked = {"trackfd": False} if sys.version_info >= (3, 13) else {}
+        return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, **untracked), kind)
 
 
 class SortedArrays:
     """Counts by hash in memory-mapped files, one for each range of hashes."""
 
-    def __init__(self, at: str, name: str, ranges: int, columns: int):
-        self.at, self.name, self.ranges, self.columns = at, name, ranges, columns
-        self.files: dict[int, tuple | None] = {}
+    def __init__(self, at: str, name: str, ranges: int, kind: str, columns: int):
+        self.at, self.name, self.ranges, self.kind, self.columns = at, name, ranges, kind, columns
+        self.files: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
-    def _file(self, part: int) -> tuple | None:
+    def _file(self, part: int) -> tuple[np.ndarray, np.ndarray]:
         if part not in self.files:
+            if len(self.files) >= MOST_MAPPED:
+                self.files.clear()
             path = f"{self.at}/{self.name}-{part}"
-            self.files[part] = tuple(np.load(f"{path}-{kind}.npy", mmap_mode="r") for kind in (
-                "keys", "counts")) if os.path.exists(f"{path}-keys.npy") else None
+            self.files[part] = (mapped(f"{path}-keys", "<u8"),
+                                mapped(f"{path}-counts", self.kind).reshape(-1, self.columns))
         return self.files[part]
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
@@ -245,11 +305,11 @@ class SortedArrays:
         parts = ranges_of(wanted, self.ranges)
         cuts = np.append(_runs(parts), len(parts))
         for a, b in zip(cuts[:-1], cuts[1:]):
-            if file := self._file(int(parts[a])):
-                known, counts = file
+            known, counts = self._file(int(parts[a]))
+            if len(known):
                 at = np.minimum(np.searchsorted(known, wanted[a:b]), len(known) - 1)
                 hit = known[at] == wanted[a:b]
-                out[a:b][hit] = counts[at[hit]].reshape(-1, self.columns)
+                out[a:b][hit] = counts[at[hit]]
         return out[back]
 
 
@@ -257,8 +317,8 @@ class Scorer:
     def __init__(self, model: Model):
         self.model = model
         self.hasher = WordHasher()
-        self.words = SortedArrays(model.at, "words", model.ranges, 5)
-        self.pairs = SortedArrays(model.at, "pairs", model.ranges, 1)
+        self.words = SortedArrays(model.at, "words", model.ranges, "<i8", 5)
+        self.pairs = SortedArrays(model.at, "pairs", model.ranges, "<f4", 1)
 
     def probabilities(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """P(second | first), and how often the second word was seen."""
@@ -269,7 +329,7 @@ class Scorer:
         after = word[:, 1]
         low = (after - spread[np.minimum(after, 3)]) / max(m.pairs, 1)
         low += (spread[1:] @ m.spread / m.pairs if m.pairs else 1.0) / (m.words + 1)
-        n = self.pairs(pair_keys(first, second))[:, 0]
+        n = self.pairs(pair_keys(first, second, m.frequent))[:, 0]
         cut = m.pair_discounts
         kinds = before[:, 2:]
         # Each word is followed as often as it stands somewhere, and texts start once each.

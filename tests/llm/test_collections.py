@@ -177,6 +177,23 @@ def test_pair_model_equals_its_formula(spark, tmp_path, monkeypatch):
         assert math.isclose(r["s"]["score"], want, rel_tol=1e-9) and math.isclose(r["s"]["base_score"], base)
 
 
+def test_pairs_of_a_very_common_word_are_spread_and_no_file_may_be_missing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ngram_model, "RANGE_BYTES", 10_000)
+    docs = spark.createDataFrame([(" ".join(f"the w{i * 50 + k}" for k in range(50)),) for i in range(400)], "text string")
+    model = ngram_model.train(docs, "text", str(tmp_path / "m"))
+    sizes = [os.path.getsize(tmp_path / "m" / f"pairs-{part}-keys") for part in range(model.ranges)]
+    assert model.ranges > 10 and max(sizes) < 2 * sum(sizes) / len(sizes)
+    score = ngram_model.Scorer(model)
+    score(pa.array(["the w1 w2", None]))
+    for part in range(model.ranges):
+        os.remove(tmp_path / "m" / f"words-{part}-keys")
+    with pytest.raises(FileNotFoundError):
+        ngram_model.Scorer(model)(pa.array(["the w1 w2"]))
+    empty = ngram_model.train(docs.limit(0), "text", str(tmp_path / "none"))
+    scores = docs.limit(1).select(ngram_model.log_probability(F.col("text"), empty).alias("s")).first()["s"]
+    assert scores["n_known"] == empty.tokens == 0 and math.isfinite(scores["score"])
+
+
 def test_shards_are_even_and_move_little(spark, tmp_path):
     rng = random.Random(2)
     rows = [(i, "é" * int(rng.paretovariate(1.2) * 20)) for i in range(3000)] + [(None, None), (7, ""), (7, "")]
