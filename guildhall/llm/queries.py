@@ -7,6 +7,7 @@ Every query takes a session and the folder of the tables ``documents``, ``labels
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from guildhall.llm import (
     sharding,
     token_counts,
     toxicity,
+    url_filters,
     url_rules,
 )
 from guildhall.llm.columns import use_text_batches
@@ -36,6 +38,47 @@ URL_RULES = [
     url_rules.UrlRule("net/es/", "block"),
     url_rules.UrlRule("net/fr/", "block"),
 ]
+#: Pages without running text of their own, for URLs that no rule above fits.
+PAGE_FILTERS = """
+! later pages of listings, and other orders of the same listing
+?page=
+&page=
+?sort=
+&sort=
+?orderby=
+/page/*/|
+! results of a search
+/search?
+/search/*
+?s=
+?q=
+! accounts, shops and forms
+/login^
+/logout^
+/signin^
+/signup^
+/register^
+/cart^
+/checkout^
+/wp-login.php
+/wp-admin/
+?replytocom=
+?add-to-cart=
+! lists of links
+/tag/*
+/tags/*
+/category/*
+/archive/|
+/sitemap^
+/feed/|
+! adverts and counters
+||doubleclick.net^
+||googlesyndication.com^
+/adclick^
+! terms and guides are text, wherever they lie
+@@/docs/*
+@@/wiki/*
+""".splitlines()
 SHARDS = 16
 
 
@@ -62,10 +105,20 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "_.*")
 
 
-def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Which pages to keep by their URL."""
+def url_verdicts(spark: SparkSession, tables: str, filters: Iterable[str] = PAGE_FILTERS) -> DataFrame:
+    """Which pages to keep by their URL.
+
+    The rules for hosts and paths come first.  Where none fits, the filter list decides, and
+    ``filter`` names its line; pages that no line fits are kept.
+    """
     pages = table(spark, tables, "pages")
-    return pages.select("page_id", url_rules.judge_urls(pages, URL_RULES).alias("_")).select("page_id", "_.*")
+    judged = pages.select("page_id", url_rules.judge_urls(pages, URL_RULES).alias("_"),
+                          url_filters.deciding_filter(pages, "url", url_filters.read_filters(filters)).alias("filter"))
+    by_filter = F.when(F.col("filter").startswith("@@") | F.col("filter").isNull(), "allow").otherwise("block")
+    ruled = F.col("_.rule").isNotNull()
+    return judged.select("page_id", "_.host", "_.path", "_.rule",
+                         F.when(ruled, F.col("_.verdict")).otherwise(by_filter).alias("verdict"),
+                         F.when(~ruled, F.col("filter")).alias("filter"))
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from guildhall.llm import fertility, html_text, token_counts, toxicity, url_rules
+from guildhall.llm import fertility, html_text, token_counts, toxicity, url_filters, url_rules
 from guildhall.llm.queries import URL_RULES
 
 ODD = [None, "", " \n\t ", "one", "a b a b a b a b", "é " * 3, "x" * 100_000, "\x00 \x1f\x85 日本語 😀"]
@@ -89,6 +89,40 @@ def test_indexed_rules_equal_trying_all_of_them(spark):
         assert len(row["v"]["rule"] or "") == max(map(len, fits), default=0)
 
 
+@pytest.mark.parametrize("line, fits, misses", [
+    ("||ads.org^", ["http://ads.org", "https://x.ADS.org:80/a"], ["http://bads.org/", "http://a.net/ads.org/", "ads.org"]),
+    ("|https://a.*/x|", ["https://a.b/c/x", "https://a.x/x/x"], ["https://a.b/x/", "http://https://a.b/x"]),
+    ("/login^", ["http://a/login", "http://a/login?b"], ["http://a/login-help", "http://a/logins"]),
+    ("?page=", ["http://a/?page=2"], ["http://a/page=2"]),
+    ("a*b^*c", ["http://xa/b/c", "http://a/b?bc"], ["http://a/bc", "http://x/c/b/a"]),
+    ("||a.b/c|", ["http://a.b/c"], ["http://a.b/c/"]),
+])
+def test_filter_syntax(line, fits, misses):
+    index = url_filters.FilterIndex(url_filters.read_filters([line]), {})
+    assert all(index.match(u) for u in fits) and not any(index.match(u) for u in misses)
+
+
+def test_thousands_of_filters_equal_trying_all_of_them(spark):
+    rng = random.Random(9)
+    name = lambda: "".join(rng.choices("abc1", k=rng.randint(1, 3)))
+    lines = ["! comment", "a.org##.ad", "/x$script", "*", "", "/c1^$document"]
+    for _ in range(4000):
+        lines.append(rng.choice(["", "", "@@"]) + rng.choice(["||", "|http://", "/", "", "."]) + rng.choice(
+            ["{0}.{1}^", "{0}/{1}", "{0}*{1}", "{0}^*/{1}|", "{0}.{1}.{0}"]).format(name(), name() + name()))
+    filters = url_filters.read_filters(lines)
+    assert not {"! comment", "a.org##.ad", "/x$script", "*"} & {f.line for f in filters}
+    urls = [f"http://{name()}.{name()}{name()}/{name()}/{name()}{name()}?{name()}" for _ in range(300)] + [None, "", "a b"]
+    table = spark.createDataFrame([(u,) for u in urls], "url string").withColumn("filter", F.lit("other"))
+    rows = table.select("url", url_filters.deciding_filter(table, "url", filters).alias("f")).collect()
+    patterns = [(f, url_filters.filter_regex(f.pattern)) for f in filters]
+    for row in rows:
+        fits = [f for f, p in patterns if row["url"] and p.match(row["url"].lower())]
+        fits.sort(key=lambda f: (not f.exception, f.line))
+        assert row["f"] == (fits[0].line if fits else None)
+    assert len(rows) == len(urls) and len({r["f"] for r in rows}) > 50
+    assert table.limit(0).select(url_filters.deciding_filter(table.limit(0), "url", filters)).count() == 0
+
+
 def page(body):
     return f"<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body>{body}</body></html>"
 
