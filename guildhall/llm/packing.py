@@ -134,7 +134,7 @@ class WordTokens:
         if word[-1:] in (b".", b",") and word[-2:-1].isalnum():  # always tokens of their own
             return self.memo[word[:-1]] + self.memo[word[-1:]]
         text = word.decode("utf-8", "replace")
-        if any(s in text for s in self.special) or not text.isascii() and "Cn" in map(unicodedata.category, text):
+        if any(s in text for s in self.special) or max(text) > "\u024f" and "Cn" in map(unicodedata.category, text):
             # Special tokens, as written; and characters that newer versions of Unicode may have made letters.
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         else:
@@ -147,8 +147,8 @@ class WordTokens:
 
     def __call__(self, text: str | None) -> np.ndarray:
         data = as_bytes(text)
-        if data.isascii() and b"<|" not in data:
-            data = data.lower()  # fewer different words to remember
+        if b"<|" not in data and b"\xcc" not in data and b"\xcd" not in data:
+            data = data.lower()  # fewer words to remember; no accent (U+0300 to U+037F) joins a capital here
         return np.frombuffer(b"".join(map(self.memo.__getitem__, data.split())), "<u4")
 
 
