@@ -1,7 +1,7 @@
 """Toxicity from how well two zstandard dictionaries compress a text's windows.
 
-One dictionary holds what ordinary texts are made of, the other also what marks toxic
-ones.  A window of a few words that the second dictionary shortens more is suspect.
+One dictionary is trained on ordinary texts, the other on excerpts that set toxic texts
+apart.  A window of a few words that gets shorter once the second one is added is suspect.
 A document's suspect windows give its score, through weights fitted on labelled texts.
 """
 
@@ -21,10 +21,14 @@ from guildhall.llm.columns import arrow_column, as_bytes
 
 #: Words in a window.
 WINDOW = 8
-#: Ordinary words in both dictionaries.
-ORDINARY_WORDS = 12_000
-#: To enter the second dictionary, a word's share of toxic texts must be so many times its
-#: share of ordinary ones, even if chance moved that ratio by so many standard deviations.
+#: Words in a passage that the ordinary dictionary is trained on.
+PASSAGE = 32
+#: Largest sizes of the two dictionaries.
+ORDINARY_BYTES, TOXIC_BYTES = 112_640, 2_048
+#: Passages that training a dictionary takes at least.
+LEAST_PASSAGES = 200
+#: A word is telling if its share of toxic texts is so many times its share of ordinary
+#: ones, even if chance moved that ratio by so many standard deviations.
 LEAST_RATIO, DEVIATIONS = 1.5, 3.0
 #: Labelled documents to learn from, of each class; a bound on what the driver reads.
 MOST_LABELLED = 2_000
@@ -50,6 +54,10 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         content, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
 
+def _words(text: str | None) -> list[bytes]:
+    return as_bytes(text.lower() if text else "").split()
+
+
 class WindowSavings:
     """Features of a text: what the toxic dictionary saves over its windows."""
 
@@ -58,7 +66,7 @@ class WindowSavings:
         self.marked = _compressor(ordinary + toxic).compress
 
     def __call__(self, text: str | None) -> tuple[float, ...]:
-        words = as_bytes(text.lower() if text else "").split()
+        words = _words(text)
         plain, marked, join = self.plain, self.marked, b" ".join
         saved = []
         for i in range(0, len(words), WINDOW):
@@ -73,22 +81,44 @@ class WindowSavings:
                 sum(s >= MUCH for s in saved[:little]) / root, math.log(len(saved)))
 
 
-def train_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
-    """Contents of the two dictionaries, most telling words last, where matches cost least."""
+def telling_words(toxic: list[str], ordinary: list[str]) -> set[bytes]:
+    """Words over-represented in toxic texts; copies of a text are no further evidence."""
     count = {True: Counter(), False: Counter()}
     for kind, texts in ((True, toxic), (False, ordinary)):
-        for text in set(texts):  # copies are no further evidence
-            count[kind].update(set(text.lower().encode("utf-8", "surrogatepass").split()))
-    smaller = math.log((len(set(ordinary)) + 1) / (len(set(toxic)) + 1)) - math.log(LEAST_RATIO)
+        for text in texts:
+            count[kind].update(set(_words(text)))
+    smaller = math.log((len(ordinary) + 1) / (len(toxic) + 1)) - math.log(LEAST_RATIO)
 
     def excess(word: bytes) -> float:
         marked, plain = count[True][word] + 1, count[False][word] + 1
         return math.log(marked / plain) + smaller - DEVIATIONS * math.sqrt(1 / marked + 1 / plain)
 
-    telling = sorted((excess(w), w) for w in count[True])
-    common = sorted((-n, w) for w, n in count[False].items())[:ORDINARY_WORDS]
-    first = b" ".join([b"", *(w for _, w in reversed(common)), b""])
-    return first, b" ".join([*(w for e, w in telling if e >= 0), b""])
+    return {w for w in count[True] if excess(w) >= 0}
+
+
+def _dictionary(passages: list[bytes], size: int, segment: int) -> bytes:
+    """A zstandard dictionary of at most ``size`` bytes; short input is repeated, as training needs some."""
+    if not passages:
+        return b""
+    passages = passages * math.ceil(LEAST_PASSAGES / len(passages))
+    try:
+        return zstandard.train_dictionary(size, passages, k=segment, d=8).as_bytes()
+    except zstandard.ZstdError:  # nothing repeats enough to train on
+        return b"".join(passages)[:size]
+
+
+def train_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
+    """Train one dictionary on ordinary texts and one on what sets toxic texts apart.
+
+    Most of a toxic text reads like any other, so the second dictionary learns from the
+    excerpts with telling words only.
+    """
+    toxic, ordinary = sorted(set(toxic)), sorted(set(ordinary))
+    telling = telling_words(toxic, ordinary)
+    passages = [b" %b " % b" ".join(words[i:i + PASSAGE])
+                for words in map(_words, ordinary) for i in range(0, len(words), PASSAGE)]
+    excerpts = [b" %b " % word for text in toxic for word in _words(text) if word in telling]
+    return _dictionary(passages, ORDINARY_BYTES, 64), _dictionary(excerpts, TOXIC_BYTES, 32)
 
 
 def train(texts: list[str], labels: list[int], drawn: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:

@@ -299,7 +299,9 @@ def test_toxic_words_do_not_depend_on_the_share_of_toxic_texts():
     ordinary = [f"{t} {i}" for i, t in enumerate(texts(1800, 3))]
     toxic = [f"{t} {i}" + " nitwit" * (i % 5 == 0) for i, t in enumerate(texts(200, 4))]  # made up for the test
     for drawn in (ordinary, ordinary[:200]):
-        assert toxicity.train_dictionaries(toxic, drawn)[1].split() == [b"nitwit"]
+        assert toxicity.telling_words(toxic, drawn) == {b"nitwit"}
+        plain, marked = toxicity.train_dictionaries(toxic, drawn)
+        assert b"nitwit" in marked and b"nitwit" not in plain
 
 
 def test_toxicity_without_labels(spark):
