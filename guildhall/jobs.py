@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from guildhall.model import SPECS
 from guildhall.operators import constraints as C
-from guildhall.plans import analytics, audits, exports, graph, ingest, layout, reports, search
+from guildhall.plans import analytics, audits, conversations, erasure, exports, graph, ingest, layout, point_traces
+from guildhall.plans import profiles, reports, search
 from guildhall.plans import sql_surface as surface
 from guildhall.plans import command_stream, community_load
 from guildhall.plans import commands as M
@@ -187,6 +188,38 @@ def export_accounts(spark: SparkSession, root: str, usernames: list[str] | None
     return exports.write_export(exports.account_rows(_db(spark, root, store), usernames), path).drop("content")
 
 
+def erase_accounts(spark: SparkSession, root: str, usernames: list[str] | None = None,
+                   store: str | None = None) -> DataFrame:
+    """Publish all tables without the named accounts (default: all unverified ones); returns the rows that named them."""
+    db = _db(spark, root, store)
+    accounts = erasure.selected_accounts(db, usernames).checkpoint()
+    versions = VersionedStore(spark, store or work_dir(spark, "erase_accounts"))
+    version = (versions.latest() or 0) + 1
+    erased = versions.write(version, {"erased": erasure.named_rows(db, accounts)})["erased"]
+    after = db.replace(**versions.write(version, erasure.without_accounts(db, accounts)))
+    if not erasure.named_rows(after, accounts).isEmpty():
+        raise RuntimeError("a selected account is still named; nothing was published")
+    versions.publish(version, {})
+    return erased
+
+
+def feed_as_posted(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return profiles.feed_as_posted(_db(spark, root, store))
+
+
+def server_conversations(spark: SparkSession, root: str, gap: dt.timedelta = conversations.DEFAULT_GAP,
+                         store: str | None = None) -> DataFrame:
+    """Write the transcripts of all conversations; returns one row for each."""
+    path = f"{work_dir(spark, 'server_conversations')}/transcripts"
+    messages = conversations.conversation_messages(_db(spark, root, store), gap)
+    return conversations.conversations(conversations.write_transcripts(messages, path))
+
+
+def trace_points(spark: SparkSession, root: str, user_ids: list[int] | None = None,
+                 store: str | None = None) -> DataFrame:
+    return point_traces.trace_points(_db(spark, root, store), user_ids)
+
+
 def mutual_friends(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     return graph.mutual_friends(_db(spark, root, store))
 

@@ -156,6 +156,13 @@ SPECS: dict[str, TableSpec] = {
         key="seq",
         enums={"gift_type": tuple(GIFT_LABELS)},
     ),
+    "profile_changes": TableSpec(
+        "profile_changes",
+        _schema(("change_id", L), ("user_id", L), ("field", S), ("value", S), ("changed_at", TS),
+                ("arrived_at", TS)),
+        key="change_id",
+        dedupe_on="change_id",
+    ),
 }
 
 # The nineteen declared references: (table, column, target table, target column).

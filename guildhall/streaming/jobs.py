@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from guildhall.model import SPECS
 from guildhall.operators import ledger as L
-from guildhall.plans import analytics, command_stream, ingest
+from guildhall.plans import analytics, command_stream, drift, ingest, profiles
 from guildhall.plans import commands as M
 from guildhall.plans import ledger as LG
 from guildhall.session import work_dir
@@ -72,11 +72,33 @@ def admission_labels(spark: SparkSession, root: str, source: str, out: str,
     labeled = M.admission_gate(joins, db).select(
         "seq", "user_id", "server_id",
         F.when(F.col("gated"), F.lit("gated")).otherwise(F.lit("passed")).alias("label"))
-    checkpoint, _ = _paths(out)
-    query = (labeled.writeStream.format("parquet").option("path", f"{out}/labels")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return _landed(labeled, out, "labels")
+
+
+def _landed(rows: DataFrame, out: str, name: str) -> DataFrame:
+    """Append the rows of a stream to ``out/name``, each exactly once; returns all that landed so far."""
+    query = (rows.writeStream.format("parquet").option("path", f"{out}/{name}")
+             .option("checkpointLocation", _paths(out)[0]).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/labels")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{out}/{name}")
+
+
+def profile_stream(spark: SparkSession, root: str, source: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Land profile changes as they arrive, then derive every profile from all that landed.
+
+    Only the times of the changes decide, so late, repeated and unordered ones do no harm.  Each run
+    publishes ``users``, the values that were replaced (``earlier_values``) and the invalid changes (``quarantine``).
+    """
+    users = Tables(spark, root).users
+    landed = _landed(table_stream(spark, source, "profile_changes", max_files), out, "changes")
+    versions = VersionedStore(spark, _paths(out)[1])
+    version = (versions.latest() or 0) + 1
+    judged = versions.write(version, {"judged": profiles.judge_changes(landed, users)})["judged"]
+    valid = judged.filter("outcome = 'ok'")
+    current = versions.write(version, {"profiles": profiles.current_profiles(users, valid)})["profiles"]
+    versions.publish(version, {"users": current.drop("last_changed"), "quarantine": judged.filter("outcome <> 'ok'"),
+                               "earlier_values": profiles.earlier_values(users, valid)})
+    return current.select("user_id", *profiles.FIELDS, "last_changed")
 
 
 def land_posts(spark: SparkSession, root: str, source: str, out: str,
@@ -302,3 +324,18 @@ def accounts_after_stream(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "accounts_after_stream")
     request_stream(spark, root, root, out)
     return analytics.account_standing(publish_tables(spark, root, out, f"{out}/tables"))
+
+
+def update_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return profile_stream(spark, root, root, work_dir(spark, "update_profiles"))
+
+
+def quality_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Rule breaches before and after the command stream; those found only after it are written with their check."""
+    out = work_dir(spark, "quality_drift")
+    request_stream(spark, root, root, out)
+    after = publish_tables(spark, root, out, f"{out}/tables")
+    versions = VersionedStore(spark, f"{out}/findings")
+    found = versions.write(1, {"before": drift.breaches(Tables(spark, root)), "after": drift.breaches(after)})
+    versions.publish(1, {"only_after": drift.only_after(found["before"], found["after"])})
+    return drift.compare(found["before"], found["after"])

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["users", "servers", "memberships", "posts", "direct_messages", "friendships",
-          "balances", "transfers", "gift_sends", "audit_logs", "requests"]
+          "balances", "transfers", "gift_sends", "audit_logs", "requests", "profile_changes"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
