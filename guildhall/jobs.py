@@ -179,7 +179,9 @@ def member_retention(spark: SparkSession, root: str, store: str | None = None) -
 
 def search_index(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     path = f"{work_dir(spark, 'search_index')}/postings"
-    return search.word_counts(search.write_index(search.postings(_db(spark, root, store)), path))
+    db = _db(spark, root, store)
+    parts = search.partitions_for(db)
+    return search.word_counts(search.write_index(search.postings(db, parts), path, parts))
 
 
 def export_accounts(spark: SparkSession, root: str, usernames: list[str] | None = None,

@@ -9,6 +9,7 @@ from guildhall.plans import analytics as A
 from guildhall.plans import audits as U
 from guildhall.plans import exports as X
 from guildhall.plans import search as S
+from guildhall.sources.tables import Tables
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -88,3 +89,19 @@ def test_approx_length_quantiles_within_rank(odd_db, odd_dir):
             target = math.ceil(q * len(xs))
             ranks = [i + 1 for i, x in enumerate(xs) if x == value]
             assert ranks and min(abs(k - target) for k in ranks) <= tol, (r, q)
+
+
+def test_search_index_grows_in_partitions(spark, monkeypatch, tmp_path):
+    """More text gives more partitions, and words are counted within each post (texts made up for the test)."""
+    monkeypatch.setattr(S, "PART_CHARS", 10)
+    posts = spark.createDataFrame(
+        [(1, 7, "b a B c b", False), (1, 7, "b a B c b", False), (2, 7, "?! ...", None), (3, 8, "c", False),
+         (4, 8, "gone", True), (5, 8, None, False), (6, 9, "many other words stand here", None)],
+        "message_id long, server_id long, message string, is_deleted boolean")
+    db = Tables(spark, None, {"posts": posts})
+    parts = S.partitions_for(db)
+    index = S.write_index(S.postings(db, parts), str(tmp_path / "index"), parts)
+    assert parts == 6 and len(index.inputFiles()) > 1
+    got = {(r.word, r.message_id): r.uses for r in index.collect()}
+    assert got == {("a", 1): 1, ("b", 1): 3, ("c", 1): 1, ("c", 3): 1} | {
+        (word, 6): 1 for word in ("many", "other", "words", "stand", "here")}
