@@ -24,6 +24,8 @@ from guildhall.llm.words import WordHasher, mix, slices, text_bytes
 SHARD = 4 << 20
 #: Slots of the bitmap (a power of two).  Where many phrases share a slot, more are counted than needed.
 SLOTS = 1 << 27
+#: Bits of a hash that shards report.  Fewer bits shuffle less; where two phrases share them, both are counted.
+REPORTED = 40
 #: Words in the longest phrase.
 LONGEST = 4
 #: Language of texts that name none.
@@ -130,7 +132,8 @@ def mine_shards(texts: DataFrame, lengths: tuple[int, ...], least: int, size: in
                     paired = np.flatnonzero(shard.joined & pairs)
                     places[:] = False
                     places[paired] = places[paired + 1] = True
-                hashes, counts = np.unique(shard.phrases(n)[places], return_counts=True)
+                hashes = shard.phrases(n)[places] & np.uint64((1 << REPORTED) - 1)
+                hashes, counts = np.unique(hashes, return_counts=True)
                 if n == 1:
                     counts[:] = least
                 often = counts >= support

@@ -56,6 +56,13 @@ def test_phrases_of_no_texts(spark):
     assert phrases.find_phrases(spark.createDataFrame([], DOCS), "text", "lang").count() == 0
 
 
+def test_shards_report_short_hashes(spark):
+    """What shards report makes most of the shuffled data, so hashes have no more bits than they need."""
+    texts = spark.createDataFrame([("en", " ".join(f"w{i}" for i in range(300)))], "lang string, text string")
+    reports = phrases.mine_shards(texts, (2,), 1, phrases.SHARD).collect()
+    assert len(reports) == 299 and all(0 <= r["hash"] < 1 << phrases.REPORTED for r in reports)
+
+
 # The turns below are made up for the tests.
 TURNS = "chat long, n long, role string, text string, step string"
 
